@@ -1,0 +1,20 @@
+"""Broadcast joins behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions (zones, calendar days, rule lists) are far below this.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+
+    The count reads only the small side. A larger side is returned unmarked, so
+    the join falls back to a shuffle join instead of exhausting executor memory.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
