@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state."""
+
+ORACLE_SQL: dict[str, str] = {}

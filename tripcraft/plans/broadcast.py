@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The count reads only the small side. A larger side is returned unmarked, so
-    the join falls back to a shuffle join instead of exhausting executor memory.
+    The count reads only the small side (once per distinct plan in a session).
+    A larger side is returned unmarked, so the join falls back to a shuffle
+    join instead of exhausting executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
