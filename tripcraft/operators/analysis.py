@@ -19,7 +19,10 @@ from tripcraft.operators.aggregates import amount, cents_sum, mean_parts, mean_r
 from tripcraft.operators.dimensions import zone_labels
 from tripcraft.plans.broadcast import broadcast_small
 
-_ALL = Window.partitionBy()
+
+def _all_rows() -> Window:
+    """A window over every row of an aggregated (key-bounded) frame."""
+    return Window.partitionBy()
 _BIG = "decimal(38,0)"
 
 WEEKDAY_COLUMNS: tuple[tuple[int, str], ...] = (
@@ -48,14 +51,14 @@ def borough_share_and_premium(fact: DataFrame, zones: DataFrame, reference_borou
         .agg(trip_count(), *mean_parts("revenue_per_mile", "rpm"))
     )
     is_ref = F.col("borough") == reference_borough
-    ref_s = F.max(F.when(is_ref, F.col("rpm_s"))).over(_ALL).cast(_BIG)
-    ref_n = F.max(F.when(is_ref, F.col("rpm_n"))).over(_ALL).cast(_BIG)
+    ref_s = F.max(F.when(is_ref, F.col("rpm_s"))).over(_all_rows()).cast(_BIG)
+    ref_n = F.max(F.when(is_ref, F.col("rpm_n"))).over(_all_rows()).cast(_BIG)
     s, n = F.col("rpm_s").cast(_BIG), F.col("rpm_n").cast(_BIG)
     premium = F.when((n > 0) & (ref_n > 0), round_ratio((s * ref_n - ref_s * n) * 100, ref_s * n, 1))
     return by_borough.select(
         "borough",
         "total_trips",
-        pct_r(F.col("total_trips"), F.sum("total_trips").over(_ALL), 2).alias("pct_of_trips"),
+        pct_r(F.col("total_trips"), F.sum("total_trips").over(_all_rows()), 2).alias("pct_of_trips"),
         mean_r2("rpm").alias("avg_revenue_per_mile"),
         premium.alias("premium_vs_manhattan_pct"),
     )

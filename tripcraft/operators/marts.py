@@ -29,7 +29,10 @@ from tripcraft.operators.aggregates import (
 from tripcraft.operators.dimensions import zone_labels
 from tripcraft.plans.broadcast import broadcast_small
 
-_ALL = Window.partitionBy()
+
+def _all_rows() -> Window:
+    """A window over every row of an aggregated (key-bounded) frame."""
+    return Window.partitionBy()
 
 
 def _calendar_labels(dates: DataFrame, *cols: str) -> DataFrame:
@@ -59,7 +62,7 @@ def mart_hourly_demand(fact: DataFrame, dates: DataFrame, zones: DataFrame) -> D
         )
     )
     labels = _pickup_labels(zones, zone_name="pickup_zone", borough="pickup_borough")
-    all_trips = F.sum("total_trips").over(_ALL)
+    all_trips = F.sum("total_trips").over(_all_rows())
     return grouped.join(labels, "pickup_location_id", "left").select(
         "pickup_hour",
         "pickup_day_of_week",
@@ -242,16 +245,16 @@ def mart_zone_kpis(fact: DataFrame, zones: DataFrame, config: PipelineConfig = D
     w_trips, w_rev, w_eff = config.fleet_weights
     score_exact, eff = efficiency_score()
     stats = zone_stats(fact).select("*", eff.alias("_eff"), mean_unrounded("trip").alias("_mean_total"))
-    max_n = F.max("total_trips").over(_ALL)
-    max_rev = F.max("_mean_total").over(_ALL)
-    max_eff = F.max("_eff").over(_ALL)
+    max_n = F.max("total_trips").over(_all_rows())
+    max_rev = F.max("_mean_total").over(_all_rows())
+    max_eff = F.max("_eff").over(_all_rows())
     fleet = (
         F.col("total_trips") / max_n * w_trips
         + F.when(max_rev != 0, F.col("_mean_total") / max_rev) * w_rev
         + F.when(max_eff != 0, F.col("_eff") / max_eff) * w_eff
     ) * 100
-    zones_with_trips = F.count(F.lit(1)).over(_ALL)
-    all_trips = F.sum("total_trips").over(_ALL)
+    zones_with_trips = F.count(F.lit(1)).over(_all_rows())
+    all_trips = F.sum("total_trips").over(_all_rows())
     labels = broadcast_small(
         zone_labels(zones).select(
             F.col("location_id").alias("pickup_location_id"), "zone_name", "borough", "service_zone", "is_airport"

@@ -47,7 +47,7 @@ class Warehouse:
 
     def exists(self, layer: str, name: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))
 
