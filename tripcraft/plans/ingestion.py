@@ -78,12 +78,12 @@ def _partition_key(month: F.Column, date: F.Column) -> F.Column:
     return F.concat_ws("|", month, F.coalesce(date.cast("string"), F.lit(NULL_PARTITION)))
 
 
-def _existing_partitions(warehouse: Warehouse, load_months: list[str]) -> set[str]:
+def _existing_partitions(warehouse: Warehouse, load_months: list[str], table: str = RAW_TRIPS) -> set[str]:
     """Partition keys already stored for the given months (reads partition values only)."""
-    if not load_months or not warehouse.exists(RAW, RAW_TRIPS):
+    if not load_months or not warehouse.exists(RAW, table):
         return set()
     rows = (
-        warehouse.read(RAW, RAW_TRIPS)
+        warehouse.read(RAW, table)
         .filter(F.col("load_month").isin(load_months))
         .select(_partition_key(F.col("load_month"), F.col("pickup_date")).alias("k"))
         .distinct()
@@ -101,6 +101,45 @@ def _empty_partitions(warehouse: Warehouse, layer: str, table: str, keys: set[st
         empty.write.mode("overwrite").parquet(f"{warehouse.path(layer, table)}/{sub}")
 
 
+def replace_months(
+    warehouse: Warehouse, rows: DataFrame, load_months: list[str], table: str = RAW_TRIPS
+) -> int:
+    """Replace every stored partition of ``load_months`` with ``rows`` (which carry ``load_month``).
+
+    One distributed write with dynamic partition overwrite; partitions of those
+    months that ``rows`` no longer cover are emptied afterwards. The touched
+    pickup dates (before and after) are recorded for incremental refreshes.
+    Returns the number of rows written.
+    """
+    spark = warehouse.spark
+    before = _existing_partitions(warehouse, load_months, table)
+    seen = Observation(f"load_{table}")
+    observed = rows.observe(
+        seen,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(_partition_key(F.col("load_month"), F.col("pickup_date"))).alias("parts"),
+    )
+    warehouse.write(observed, RAW, table, partition_by=RAW_PARTITIONS, replace_partitions=True)
+    metrics = seen.get
+    written = set(metrics["parts"])
+    stale = before - written
+    if stale:
+        _empty_partitions(warehouse, RAW, table, stale, RAW_PARTITIONS)
+    touched = sorted(before | written)
+    if touched:
+        touched_df = spark.createDataFrame([tuple(k.split("|")) for k in touched], "load_month string, d string").select(
+            "load_month", F.when(F.col("d") != NULL_PARTITION, F.col("d")).cast("date").alias("pickup_date")
+        )
+        warehouse.write(touched_df, STATE, f"{RELOADED_DATES}_{table}", partition_by=("load_month",), replace_partitions=True)
+    return int(metrics["rows"])
+
+
+def with_load_month(raw: DataFrame, files: list) -> DataFrame:
+    """Tag raw rows with the month of their delivering file (``files``: rows with file_id, file_month)."""
+    month_of = F.create_map(*[x for r in files for x in (F.lit(int(r.file_id)), F.lit(r.file_month))])
+    return raw.withColumn("load_month", F.element_at(month_of, F.col("file_id")))
+
+
 def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int] | None = None) -> LoadResult:
     """Load the chosen months' current files into the raw trip table.
 
@@ -109,7 +148,6 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
     valid file loads nothing. Each loaded month's rows are replaced as a whole.
     Returns the stored table, the month status and the observed row counts.
     """
-    spark = models.spark
     chosen = [int(m) for m in (models.config.months if months is None else months)]
     current = models.current_files.filter(F.col("month").isin(chosen)).select("file_id", "file_month").collect()
     ids = sorted(int(r.file_id) for r in current)
@@ -122,27 +160,8 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
     )
     rows_loaded = 0
     if ids:
-        before = _existing_partitions(warehouse, load_months)
-        month_of = F.create_map(*[x for r in current for x in (F.lit(int(r.file_id)), F.lit(r.file_month))])
-        seen = Observation("raw_load")
-        raw = trips.raw_trip_table(models.trip_records, ids).withColumn("load_month", F.element_at(month_of, F.col("file_id")))
-        raw = raw.observe(
-            seen,
-            F.count(F.lit(1)).alias("rows"),
-            F.collect_set(_partition_key(F.col("load_month"), F.col("pickup_date"))).alias("parts"),
-        )
-        warehouse.write(raw, RAW, RAW_TRIPS, partition_by=RAW_PARTITIONS, replace_partitions=True)
-        metrics = seen.get
-        rows_loaded = int(metrics["rows"])
-        written = set(metrics["parts"])
-        stale = before - written
-        if stale:
-            _empty_partitions(warehouse, RAW, RAW_TRIPS, stale, RAW_PARTITIONS)
-        touched = sorted(before | written)
-        touched_df = spark.createDataFrame([tuple(k.split("|")) for k in touched], "load_month string, d string").select(
-            "load_month", F.when(F.col("d") != NULL_PARTITION, F.col("d")).cast("date").alias("pickup_date")
-        )
-        warehouse.write(touched_df, STATE, RELOADED_DATES, partition_by=("load_month",), replace_partitions=True)
+        raw = with_load_month(trips.raw_trip_table(models.trip_records, ids), current)
+        rows_loaded = replace_months(warehouse, raw, load_months)
 
     status = month_status(models).filter(F.col("month").isin(chosen))
     warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True)
@@ -150,9 +169,9 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
     return LoadResult(table, status, rows_loaded, table.count())
 
 
-def raw_table(warehouse: Warehouse) -> DataFrame:
+def raw_table(warehouse: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
     """The stored raw trip table: the landed columns plus ``pickup_date``."""
-    return warehouse.read(RAW, RAW_TRIPS).select(*trips.RAW_TRIP_COLUMNS, "pickup_date")
+    return warehouse.read(RAW, table).select(*trips.RAW_TRIP_COLUMNS, "pickup_date")
 
 
 def reload_trip_month(models: TripModels, warehouse: Warehouse, month: int) -> LoadResult:
@@ -162,7 +181,7 @@ def reload_trip_month(models: TripModels, warehouse: Warehouse, month: int) -> L
 
 def reloaded_dates(warehouse: Warehouse, load_month: str) -> DataFrame:
     """Pickup dates whose raw rows the last load of ``load_month`` may have changed."""
-    return warehouse.read(STATE, RELOADED_DATES).filter(F.col("load_month") == load_month).select("pickup_date")
+    return warehouse.read(STATE, f"{RELOADED_DATES}_{RAW_TRIPS}").filter(F.col("load_month") == load_month).select("pickup_date")
 
 
 def load_zone_lookup(models: TripModels, warehouse: Warehouse) -> tuple[DataFrame, int]:

@@ -18,10 +18,19 @@ from tripcraft.sources import landed, tables, trips, zones
 
 
 class TripModels:
-    def __init__(self, spark: SparkSession, data_dir: str, config: PipelineConfig = DEFAULT_CONFIG):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        config: PipelineConfig = DEFAULT_CONFIG,
+        manifest: DataFrame | None = None,
+    ):
+        """``manifest`` replaces the landed-file manifest of ``data_dir`` when given."""
         self.spark = spark
         self.data_dir = data_dir
         self.config = config
+        if manifest is not None:
+            self.__dict__["manifest"] = manifest
 
     # Landed inputs -------------------------------------------------------
     @cached_property

@@ -13,7 +13,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW, STAGING, CORE, MART, QUALITY, EXPORT, STATE = "raw", "staging", "core", "mart", "quality", "export", "state"
+RAW, STAGING, CORE, MART, QUALITY, EXPORT, STATE, STREAM = "raw", "staging", "core", "mart", "quality", "export", "state", "stream"
 
 # Upper bound on rows per written file, so one skewed date cannot produce a giant file.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -75,4 +75,6 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
             writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
         writer.parquet(self.path(layer, name))
+        if not self.exists(layer, name):
+            return self.spark.createDataFrame([], df.schema)
         return self.read(layer, name).select(*df.columns)
