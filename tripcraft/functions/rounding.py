@@ -15,14 +15,23 @@ from pyspark.sql import functions as F
 
 
 def cents(x: Column) -> Column:
-    """A two-decimal amount as an exact count of hundredths (long)."""
-    return F.round(x * 100).cast("long")
+    """A two-decimal amount as an exact count of hundredths (long).
+
+    For a two-decimal value ``x * 100`` lies within 1e-9 of an integer, so the
+    nearest integer (``rint``, a plain machine instruction) is exact; it avoids
+    the decimal object that ``round`` allocates per value.
+    """
+    return F.rint(x * 100).cast("long")
 
 
 def round_amount(x: Column, places: int = 2) -> Column:
-    """Round a double to ``places`` decimals, halves away from zero."""
+    """Round a double to ``places`` decimals, halves away from zero.
+
+    ``floor(|x| * scale + 0.5)`` with the sign restored: plain floating-point
+    instructions, unlike ``round``, which builds a decimal object per value.
+    """
     scale = 10**places
-    return F.round(x * scale) / scale
+    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale
 
 
 def _integral_div(a: Column, b: Column) -> Column:
@@ -30,19 +39,19 @@ def _integral_div(a: Column, b: Column) -> Column:
 
 
 def round_ratio(num: Column, den: Column, places: int = 2, num_scale: int = 0) -> Column:
-    """Exactly round ``(num / 10**num_scale) / den`` to ``places`` decimals.
+    """Exactly round ``(num / 10**num_scale) / den`` to ``places`` decimals, halves away from zero.
 
-    ``num`` and ``den`` are integral columns (long or decimal with scale 0).
-    Halves go away from zero. Null when ``den`` is 0 or either input is null.
-    For products of large sums pass decimal(38,0) columns.
+    ``num`` and ``den`` are integral columns (long, or decimal(38,0) for
+    products of large sums). The result is null unless ``den`` is positive:
+    every denominator here is a count or a positive quantity. The expression
+    names each operand only a few times, which keeps generated code small
+    enough for the JIT when many measures share one stage.
     """
     shift = places - num_scale
     n = num * F.lit(10**shift) if shift > 0 else num
     d = den * F.lit(10 ** (-shift)) if shift < 0 else den
-    an, ad = F.abs(n), F.abs(d)
-    q = _integral_div(an * 2 + ad, ad * 2)
-    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return F.when(d != 0, signed / F.lit(10**places))
+    q = _integral_div(F.abs(n) * 2 + d, d * 2)
+    return F.when(d > 0, F.when(n < 0, -q).otherwise(q) / F.lit(10**places))
 
 
 def cents_to_amount(c: Column) -> Column:

@@ -66,10 +66,12 @@ class Warehouse:
 
         Without ``replace_partitions`` the whole table is replaced. With it, only
         the partitions present in ``df`` are replaced and others are untouched.
-        Rows are sorted by the partition columns inside each task (no shuffle),
-        so each task writes few files per partition.
+        A partitioned write is rebalanced on the partition columns first: adaptive
+        execution coalesces small partitions and splits a hot one (a busy day)
+        across several tasks, so files come out near the advisory size instead of
+        one small file per input task and partition.
         """
-        writer_df = df.sortWithinPartitions(*partition_by) if partition_by else df
+        writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
         writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
