@@ -1,4 +1,4 @@
-"""Row-set comparison of Spark results with DuckDB reference results."""
+"""Row-set comparison of Spark results with the results of DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def same_value(a, b) -> bool:
 def assert_same_rows(spark_rows: list[tuple], duck_rows_: list[tuple], context: str = "") -> None:
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     right = sorted((tuple(_norm(v) for v in r) for r in duck_rows_), key=_key)
-    assert len(left) == len(right), f"{context}: {len(left)} rows vs {len(right)} reference rows"
+    assert len(left) == len(right), f"{context}: {len(left)} rows vs {len(right)} expected rows"
     for i, (a, b) in enumerate(zip(left, right)):
         assert len(a) == len(b), f"{context}: row width {len(a)} vs {len(b)}"
         for j, (x, y) in enumerate(zip(a, b)):

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions, exact answers or their laws."""
+"""Queries without DuckDB SQL, checked against brute-force versions, exact answers or their laws."""
 
 from __future__ import annotations
 
@@ -191,11 +191,11 @@ def test_refresh_all_layers_rows(spark, sf001):
 
 @pytest.mark.parametrize("partitions", ["1", "13"])
 def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
-    reference = sorted(tuple(r) for r in jobs.zone_kpis(spark, sf001).collect())
+    expected = sorted(tuple(r) for r in jobs.zone_kpis(spark, sf001).collect())
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
         again = sorted(tuple(r) for r in jobs.zone_kpis(spark, sf001).collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert again == reference
+    assert again == expected

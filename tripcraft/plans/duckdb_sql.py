@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""DuckDB SQL stating what the queries return, for tests.
 
 Each constant is one SELECT over the landed tables ``trip_records``,
 ``landed_files`` and ``zone_lookup`` (registered as views), written from the
@@ -76,7 +76,7 @@ FROM raw WHERE {where}"""
 
 
 # Shared models: manifest verdicts, current files, raw, staged and fact trips,
-# zones and calendar, as CTEs every reference query starts from.
+# zones and calendar, as CTEs every statement starts from.
 MODELS_CTE = f"""
 WITH files AS (SELECT DISTINCT file_id, file_name, file_month, landed_at, column_names FROM landed_files),
 validated AS (
@@ -393,7 +393,7 @@ t AS (SELECT count(DISTINCT zone_id) FILTER (WHERE zone_id IN (SELECT zone_id FR
 SELECT CAST(zones_counted AS BIGINT) AS zones_counted, coalesce(top_s, 0) / 100 AS top_revenue, coalesce(all_s, 0) / 100 AS total_revenue,
   {_rr('coalesce(top_s, 0) * 100', 'all_s', 1)} AS revenue_share_pct FROM t"""
 
-# Query name -> reference SQL.
+# Query name -> DuckDB SQL of its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_landed_files": VALIDATE_LANDED_FILES_SQL,
     "ingest_trip_months": INGEST_TRIP_MONTHS_SQL,
