@@ -79,17 +79,12 @@ def _partition_key(month: F.Column, date: F.Column) -> F.Column:
 
 
 def _existing_partitions(warehouse: Warehouse, load_months: list[str], table: str = RAW_TRIPS) -> set[str]:
-    """Partition keys already stored for the given months (reads partition values only)."""
-    if not load_months or not warehouse.exists(RAW, table):
-        return set()
-    rows = (
-        warehouse.read(RAW, table)
-        .filter(F.col("load_month").isin(load_months))
-        .select(_partition_key(F.col("load_month"), F.col("pickup_date")).alias("k"))
-        .distinct()
-        .collect()
-    )
-    return {r.k for r in rows}
+    """Partition keys already stored for the given months, from the folder listing alone."""
+    keys = set()
+    for month in load_months:
+        for child in warehouse.partition_values(RAW, table, f"load_month={month}"):
+            keys.add(f"{month}|{child.split('=', 1)[1]}")
+    return keys
 
 
 def _empty_partitions(warehouse: Warehouse, layer: str, table: str, keys: set[str], names: tuple[str, ...]) -> None:
@@ -119,7 +114,7 @@ def replace_months(
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(_partition_key(F.col("load_month"), F.col("pickup_date"))).alias("parts"),
     )
-    warehouse.write(observed, RAW, table, partition_by=RAW_PARTITIONS, replace_partitions=True)
+    warehouse.write(observed, RAW, table, partition_by=RAW_PARTITIONS, replace_partitions=True, read_back=False)
     metrics = seen.get
     written = set(metrics["parts"])
     stale = before - written
@@ -130,7 +125,7 @@ def replace_months(
         touched_df = spark.createDataFrame([tuple(k.split("|")) for k in touched], "load_month string, d string").select(
             "load_month", F.when(F.col("d") != NULL_PARTITION, F.col("d")).cast("date").alias("pickup_date")
         )
-        warehouse.write(touched_df, STATE, f"{RELOADED_DATES}_{table}", partition_by=("load_month",), replace_partitions=True)
+        warehouse.write(touched_df, STATE, f"{RELOADED_DATES}_{table}", partition_by=("load_month",), replace_partitions=True, read_back=False)
     return int(metrics["rows"])
 
 
@@ -157,6 +152,7 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
         models.validated_files.filter(~F.col("is_valid")).select("file_id", "file_name", "file_month", "landed_at", "missing_columns"),
         STATE,
         REJECTED_FILES,
+        read_back=False,
     )
     rows_loaded = 0
     if ids:
@@ -164,7 +160,7 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
         rows_loaded = replace_months(warehouse, raw, load_months)
 
     status = month_status(models).filter(F.col("month").isin(chosen))
-    warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True)
+    warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True, read_back=False)
     table = raw_table(warehouse) if warehouse.exists(RAW, RAW_TRIPS) else trips.raw_trip_table(models.trip_records, [])
     return LoadResult(table, status, rows_loaded, table.count())
 

@@ -33,7 +33,7 @@ class ModelBuildError(RuntimeError):
 
 def _store(warehouse: Warehouse, layer: str, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
     seen = Observation(f"rows_{name}")
-    warehouse.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name, partition_by=partition_by)
+    warehouse.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, name, partition_by=partition_by, read_back=False)
     return int(seen.get["rows"])
 
 
@@ -104,7 +104,7 @@ def refresh_fact_for_month(warehouse: Warehouse, month: int, config: PipelineCon
         ):
             seen = Observation(f"dates_{name}")
             observed = df.observe(seen, F.collect_set(F.col("pickup_date").cast("string")).alias("dates"))
-            warehouse.write(observed, layer, name, partition_by=("pickup_date",), replace_partitions=True)
+            warehouse.write(observed, layer, name, partition_by=("pickup_date",), replace_partitions=True, read_back=False)
             empty = {str(d) for d in dates} - set(seen.get["dates"])
             if empty:
                 schema = warehouse.read(layer, name).drop("pickup_date").schema

@@ -51,6 +51,25 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(jpath))
 
+    def partition_values(self, layer: str, name: str, parent: str = "") -> list[str]:
+        """Names of the partition folders directly under ``parent`` of a table (metadata only).
+
+        ``parent`` is a partition sub-path such as ``load_month=2025-02``; the
+        result lists child folders such as ``pickup_date=2025-02-01``.
+        """
+        jvm = self.spark.sparkContext._jvm
+        base = self.path(layer, name) + (f"/{parent}" if parent else "")
+        jpath = jvm.org.apache.hadoop.fs.Path(base)
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            return []
+        names = []
+        for status in fs.listStatus(jpath):
+            child = status.getPath().getName()
+            if status.isDirectory() and "=" in child and not child.startswith(("_", ".")):
+                names.append(child)
+        return sorted(names)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
@@ -61,8 +80,9 @@ class Warehouse:
         name: str,
         partition_by: tuple[str, ...] = (),
         replace_partitions: bool = False,
-    ) -> DataFrame:
-        """Write ``df`` as table ``layer/name`` and return the stored table.
+        read_back: bool = True,
+    ) -> DataFrame | None:
+        """Write ``df`` as table ``layer/name`` and return the stored table (None without ``read_back``).
 
         Without ``replace_partitions`` the whole table is replaced. With it, only
         the partitions present in ``df`` are replaced and others are untouched.
@@ -77,6 +97,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
             writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
         writer.parquet(self.path(layer, name))
+        if not read_back:
+            return None
         if not self.exists(layer, name):
             return self.spark.createDataFrame([], df.schema)
         return self.read(layer, name).select(*df.columns)
