@@ -219,15 +219,59 @@ def check_layer_reconciliation(
     )
 
 
+def _fact_test_counts(fact: DataFrame, config: PipelineConfig) -> DataFrame:
+    """Every fact-level test in one aggregation over the fact: null counts and business-rule failures."""
+    fact_columns = dict(NOT_NULL_COLUMNS)["fact_trips"]
+    rpm = F.col("revenue_per_mile")
+    total = cents(F.col("total_amount"))
+    airport = F.col("is_airport_pickup")
+    counts = fact.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in fact_columns],
+        F.count_if(F.col("trip_duration_minutes") < 0).alias("assert_no_negative_duration"),
+        F.count_if(
+            (F.col("trip_distance_miles") >= config.revenue_per_mile_min_miles)
+            & ((rpm > config.revenue_per_mile_cap) | (rpm < 0))
+        ).alias("assert_revenue_per_mile_cap"),
+        F.count_if(F.col("total_amount") < F.col("fare_amount")).alias("assert_total_amount_gte_fare"),
+        F.sum(F.when(airport, total)).alias("a_s"),
+        F.count(F.when(airport, total)).alias("a_n"),
+        F.sum(F.when(~airport, total)).alias("o_s"),
+        F.count(F.when(~airport, total)).alias("o_n"),
+    )
+    premium_fails = F.when(
+        (F.col("a_n") > 0) & (F.col("o_n") > 0)
+        & (F.col("a_s") / F.col("a_n") / 100 <= F.col("o_s") / F.col("o_n") / 100),
+        F.lit(1),
+    ).otherwise(F.lit(0))
+    stacked = [
+        F.struct(F.lit("not_null").alias("test"), F.lit(c).alias("column_name"), F.col(f"nn_{c}").alias("failures"))
+        for c in fact_columns
+    ] + [
+        F.struct(F.lit(name).alias("test"), F.lit(None).cast("string").alias("column_name"), F.col(name).alias("failures"))
+        for name in ("assert_no_negative_duration", "assert_revenue_per_mile_cap", "assert_total_amount_gte_fare")
+    ] + [
+        F.struct(F.lit("assert_airport_revenue_premium").alias("test"), F.lit(None).cast("string").alias("column_name"), premium_fails.cast("long").alias("failures"))
+    ]
+    return counts.select(F.explode(F.array(*stacked)).alias("t")).select(
+        F.lit("fact_trips").alias("model"), "t.test", "t.column_name", F.col("t.failures").cast("long").alias("failures")
+    )
+
+
 def data_test_report(models: dict[str, DataFrame], config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """All 55 data tests in one table: model, test, column, failures, passed.
 
     Generic tests: not_null (44), unique (4; failures = repeated key values),
     accepted_values (3; failures = rows with a value outside the list). Business
-    rules (4; failures = offending rows).
+    rules (4; failures = offending rows). Each model is aggregated once for its
+    null counts; the fact's nulls and all four business rules share one scan.
     """
-    not_null = check_not_null_columns(models).select(
-        "model", F.lit("not_null").alias("test"), "column_name", "failures"
+    not_null = reduce(
+        DataFrame.unionByName,
+        [
+            not_null_counts(m, models[m], cols).select("model", F.lit("not_null").alias("test"), "column_name", "failures")
+            for m, cols in NOT_NULL_COLUMNS
+            if m != "fact_trips"
+        ],
     )
     unique_parts = []
     for model, column in UNIQUE_KEYS:
@@ -245,18 +289,6 @@ def data_test_report(models: dict[str, DataFrame], config: PipelineConfig = DEFA
                 F.lit(model).alias("model"), F.lit("accepted_values").alias("test"), F.lit(column).alias("column_name"), "failures"
             )
         )
-    fact = models["fact_trips"]
-    business = [
-        ("assert_no_negative_duration", check_no_negative_duration(fact)),
-        ("assert_revenue_per_mile_cap", check_revenue_per_mile_cap(fact, config)),
-        ("assert_total_amount_gte_fare", check_total_covers_fare(fact)),
-        ("assert_airport_revenue_premium", check_airport_premium(fact)),
-    ]
-    business_parts = [
-        df.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("fact_trips").alias("model"), F.lit(name).alias("test"), F.lit(None).cast("string").alias("column_name"), "failures"
-        )
-        for name, df in business
-    ]
-    report = reduce(DataFrame.unionByName, [not_null, *unique_parts, *accepted_parts, *business_parts])
+    fact_part = _fact_test_counts(models["fact_trips"], config)
+    report = reduce(DataFrame.unionByName, [not_null, fact_part, *unique_parts, *accepted_parts])
     return report.withColumn("failures", F.col("failures").cast("long")).withColumn("passed", F.col("failures") == 0)
