@@ -393,6 +393,76 @@ t AS (SELECT count(DISTINCT zone_id) FILTER (WHERE zone_id IN (SELECT zone_id FR
 SELECT CAST(zones_counted AS BIGINT) AS zones_counted, coalesce(top_s, 0) / 100 AS top_revenue, coalesce(all_s, 0) / 100 AS total_revenue,
   {_rr('coalesce(top_s, 0) * 100', 'all_s', 1)} AS revenue_share_pct FROM t"""
 
+_NOT_NULL_MODELS = (
+    ("stg_zones", "stg_zones", ("location_id", "borough", "zone_name")),
+    ("stg_trips", "stg", ("pickup_datetime", "dropoff_datetime", "pickup_date", "pickup_location_id", "fare_amount", "total_amount", "trip_distance_miles")),
+    ("dim_zone", "dim_zone", ("location_id", "zone_name", "borough", "is_airport")),
+    ("dim_date", "dim_date", ("date_id", "month_name", "day_type", "quarter")),
+    ("fact_trips", "fact", ("pickup_location_id", "dropoff_location_id", "pickup_date", "total_amount", "fare_amount", "trip_distance_miles", "is_airport_pickup", "is_credit_card", "is_weekend")),
+    ("mart_hourly_demand", "hourly", ("pickup_hour", "total_trips", "demand_pct_of_total")),
+    ("mart_zone_kpis", "zone_kpis", ("zone_id", "total_trips", "fleet_priority_score", "peak_load_factor", "zone_utilization_proxy", "peak_hour")),
+    ("mart_revenue_efficiency", "efficiency", ("pickup_hour", "total_revenue", "avg_revenue_per_trip")),
+    ("mart_route_analysis", "routes", ("pickup_location_id", "dropoff_location_id", "total_trips", "is_airport_route", "avg_revenue_per_trip")),
+)
+
+CHECK_NOT_NULL_COLUMNS_SQL = (
+    MODELS_CTE
+    + ","
+    + _ROUTES
+    + ","
+    + _ZONE_KPIS
+    + ", g AS (SELECT f.pickup_hour, f.pickup_day_of_week, f.pickup_month, f.pickup_location_id, count(*) AS total_trips FROM fact f GROUP BY ALL),"
+    + " hourly AS (SELECT pickup_hour, CAST(total_trips AS BIGINT) AS total_trips, "
+    + _rr("total_trips * 100", "sum(total_trips) OVER ()", 4)
+    + " AS demand_pct_of_total FROM g),"
+    + " efficiency AS (SELECT f.pickup_hour, sum("
+    + _c("f.total_amount")
+    + ") / 100 AS total_revenue, "
+    + _mean2("f.total_amount")
+    + " AS avg_revenue_per_trip FROM fact f LEFT JOIN dim_date d ON d.date_id = f.pickup_date LEFT JOIN zone_one z ON z.location_id = f.pickup_location_id GROUP BY f.pickup_hour, f.pickup_month, d.month_name, d.day_type, z.borough) "
+    + " UNION ALL ".join(
+        f"SELECT '{model}' AS model, '{col}' AS column_name, CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS failures, "
+        f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS passed FROM {cte}"
+        for model, cte, cols in _NOT_NULL_MODELS
+        for col in cols
+    )
+)
+
+NULL_PROFILE_LONG_SQL = "UNPIVOT (" + NULL_PROFILE_SQL + ") ON COLUMNS(*) INTO NAME metric VALUE value"
+
+_RULE_NAMES = {1: "year", 2: "positive_fare", 3: "positive_distance", 4: "dropoff_after_pickup", 5: "fare_cap", 6: "distance_cap", 7: "total_covers_fare", 8: "revenue_per_mile"}
+
+QUARANTINE_REJECTED_TRIPS_SQL = MODELS_CTE + ", q AS (SELECT *, list_filter([" + ", ".join(
+    f"CASE WHEN NOT coalesce(({RULES[n]}), false) THEN '{_RULE_NAMES[n]}' END" for n in range(1, 9)
+) + "], lambda x: x IS NOT NULL) AS failed_rules FROM raw) SELECT *, failed_rules[1] AS first_failed_rule FROM q WHERE len(failed_rules) > 0"
+
+CHECK_LAYER_RECONCILIATION_SQL = (
+    MODELS_CTE
+    + ","
+    + _ZONE_KPIS
+    + f""",
+rej AS (SELECT count(*) AS n FROM raw WHERE NOT ({" AND ".join(f"coalesce(({RULES[n]}), false)" for n in range(1, 9))})),
+hd AS (SELECT count(*) AS total_trips FROM fact f GROUP BY f.pickup_hour, f.pickup_day_of_week, f.pickup_month, f.pickup_location_id),
+ef AS (SELECT count(*) AS total_trips FROM fact f LEFT JOIN dim_date d ON d.date_id = f.pickup_date LEFT JOIN zone_one z ON z.location_id = f.pickup_location_id
+  GROUP BY f.pickup_hour, f.pickup_month, d.month_name, d.day_type, z.borough),
+counts AS (SELECT (SELECT count(*) FROM raw) AS raw_n, (SELECT count(*) FROM stg) AS stg_n, (SELECT count(*) FROM fact) AS fact_n,
+  (SELECT n FROM rej) AS rej_n, (SELECT coalesce(sum(total_trips), 0) FROM zone_kpis) AS zk_n,
+  (SELECT coalesce(sum(total_trips), 0) FROM hd) AS hd_n, (SELECT coalesce(sum(total_trips), 0) FROM ef) AS ef_n)
+SELECT 'fact_vs_staged' AS check_name, CAST(fact_n AS BIGINT) AS left_count, CAST(stg_n AS BIGINT) AS right_count, fact_n = stg_n AS passed FROM counts
+UNION ALL SELECT 'hourly_demand_total', CAST(hd_n AS BIGINT), CAST(fact_n AS BIGINT), hd_n = fact_n FROM counts
+UNION ALL SELECT 'revenue_efficiency_total', CAST(ef_n AS BIGINT), CAST(fact_n AS BIGINT), ef_n = fact_n FROM counts
+UNION ALL SELECT 'zone_kpis_total', CAST(zk_n AS BIGINT), CAST(fact_n AS BIGINT), zk_n = fact_n FROM counts
+UNION ALL SELECT 'raw_vs_clean', CAST(stg_n + rej_n AS BIGINT), CAST(raw_n AS BIGINT), stg_n + rej_n = raw_n FROM counts"""
+)
+
+TOP_PICKUP_ZONES_NAMED_SQL = MODELS_CTE + f"""
+SELECT r.PULocationID AS zone_id, z.Zone AS zone_name, z.Borough AS borough, CAST(count(*) AS BIGINT) AS total_trips,
+  {_mean2('r.fare_amount')} AS avg_fare, {_mean2('r.trip_distance')} AS avg_distance
+FROM raw r LEFT JOIN raw_zones z ON z.LocationID = r.PULocationID
+WHERE r.fare_amount > 0 AND r.trip_distance > 0
+GROUP BY 1, 2, 3 ORDER BY total_trips DESC, zone_id ASC NULLS LAST, zone_name ASC NULLS LAST, borough ASC NULLS LAST LIMIT 15"""
+
+
 # Query name -> DuckDB SQL of its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_landed_files": VALIDATE_LANDED_FILES_SQL,
@@ -439,4 +509,9 @@ ORACLE_SQL: dict[str, str] = {
     "best_and_worst_zones": BEST_AND_WORST_ZONES_SQL,
     "top_routes": TOP_ROUTES_SQL,
     "top_zone_revenue_share": TOP_ZONE_REVENUE_SHARE_SQL,
+    "check_not_null_columns": CHECK_NOT_NULL_COLUMNS_SQL,
+    "null_profile_long": NULL_PROFILE_LONG_SQL,
+    "quarantine_rejected_trips": QUARANTINE_REJECTED_TRIPS_SQL,
+    "check_layer_reconciliation": CHECK_LAYER_RECONCILIATION_SQL,
+    "top_pickup_zones_named": TOP_PICKUP_ZONES_NAMED_SQL,
 }
