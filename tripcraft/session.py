@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 # generated method would exceed the JVM's JIT size limit (8000 bytes of
 # bytecode) out of whole-stage code generation; such a method would otherwise
 # run interpreted. The staging-plus-fact projection is such a stage.
+# coalescePartitions.minPartitionSize 128KB lets adaptive execution keep
+# several writer tasks when a rebalanced partitioned write is small (one task
+# would open hundreds of date files in turn); large writes are unaffected.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
 }
 
 
