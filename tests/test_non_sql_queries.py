@@ -199,3 +199,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert again == expected
+
+
+def test_full_reset_keeps_only_the_chosen_months(spark, sf001):
+    from tripcraft.plans import ingestion
+
+    models = TripModels(spark, sf001)
+    base = Warehouse.for_inputs(spark, sf001)
+    warehouse = Warehouse(spark, f"{base.root}/reset-test")
+    ingestion.load_trip_months(models, warehouse)
+    result = ingestion.load_trip_months(models, warehouse, [3], full_reset=True)
+    files = {r.file_id for r in result.table.select("file_id").distinct().collect()}
+    assert files == {20250301}
+    assert result.table_rows == result.rows_loaded
+
+
+def test_volume_order(spark, sf001):
+    from tripcraft.operators.marts import order_by_volume
+
+    rows = order_by_volume(jobs.zone_kpis(spark, sf001), "zone_id").collect()
+    trips = [r.total_trips for r in rows]
+    assert trips == sorted(trips, reverse=True)

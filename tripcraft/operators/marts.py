@@ -302,3 +302,13 @@ def peak_hour_by_zone(fact: DataFrame) -> DataFrame:
         .agg(F.max(_peak_key()).alias("_peak"))
         .select("pickup_location_id", *_peak_columns())
     )
+
+
+def order_by_volume(mart: DataFrame, *keys: str) -> DataFrame:
+    """Rows by ``total_trips`` descending, then ``keys`` ascending, for reading a zone or route mart."""
+    return mart.orderBy(F.desc("total_trips"), *[F.asc_nulls_first(k) for k in keys])
+
+
+def order_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows in ascending key order, nulls first (calendar, vendor, hour, weekday or month reports)."""
+    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])

@@ -11,6 +11,7 @@ new file no longer covers are emptied afterwards.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -20,6 +21,8 @@ from tripcraft.plans.models import TripModels
 from tripcraft.plans.warehouse import RAW, STATE, Warehouse
 from tripcraft.sources import landed, trips
 
+LOG = logging.getLogger("tripcraft.ingestion")
+
 RAW_TRIPS = "trip_records"
 RAW_ZONES = "zone_lookup"
 LOAD_STATUS = "load_status"
@@ -135,13 +138,17 @@ def with_load_month(raw: DataFrame, files: list) -> DataFrame:
     return raw.withColumn("load_month", F.element_at(month_of, F.col("file_id")))
 
 
-def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int] | None = None) -> LoadResult:
+def load_trip_months(
+    models: TripModels, warehouse: Warehouse, months: list[int] | None = None, full_reset: bool = False
+) -> LoadResult:
     """Load the chosen months' current files into the raw trip table.
 
     Files are validated from the manifest before any row is read; invalid files
     are recorded in the rejected-file table and skipped, and a month without a
     valid file loads nothing. Each loaded month's rows are replaced as a whole.
-    Returns the stored table, the month status and the observed row counts.
+    With ``full_reset`` the whole raw table is replaced by the chosen months
+    (other months' rows are dropped). Returns the stored table, the month
+    status and the row counts, which are also logged.
     """
     chosen = [int(m) for m in (models.config.months if months is None else months)]
     current = models.current_files.filter(F.col("month").isin(chosen)).select("file_id", "file_month").collect()
@@ -154,15 +161,25 @@ def load_trip_months(models: TripModels, warehouse: Warehouse, months: list[int]
         REJECTED_FILES,
         read_back=False,
     )
+    rejected = models.validated_files.filter(~F.col("is_valid")).select("file_name", "missing_columns").collect()
+    for r in rejected:
+        LOG.warning("rejected %s: missing %s", r.file_name, list(r.missing_columns))
     rows_loaded = 0
     if ids:
         raw = with_load_month(trips.raw_trip_table(models.trip_records, ids), current)
-        rows_loaded = replace_months(warehouse, raw, load_months)
+        if full_reset:
+            seen = Observation("raw_reset")
+            warehouse.write(raw.observe(seen, F.count(F.lit(1)).alias("rows")), RAW, RAW_TRIPS, partition_by=RAW_PARTITIONS, read_back=False)
+            rows_loaded = int(seen.get["rows"])
+        else:
+            rows_loaded = replace_months(warehouse, raw, load_months)
 
     status = month_status(models).filter(F.col("month").isin(chosen))
     warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True, read_back=False)
     table = raw_table(warehouse) if warehouse.exists(RAW, RAW_TRIPS) else trips.raw_trip_table(models.trip_records, [])
-    return LoadResult(table, status, rows_loaded, table.count())
+    table_rows = table.count()
+    LOG.info("loaded %d rows for months %s; raw table has %d rows", rows_loaded, load_months, table_rows)
+    return LoadResult(table, status, rows_loaded, table_rows)
 
 
 def raw_table(warehouse: Warehouse, table: str = RAW_TRIPS) -> DataFrame:
@@ -184,7 +201,9 @@ def load_zone_lookup(models: TripModels, warehouse: Warehouse) -> tuple[DataFram
     """Replace the raw zone table with the published lookup; return it and the rows loaded."""
     seen = Observation("zone_load")
     stored = warehouse.write(models.raw_zones.observe(seen, F.count(F.lit(1)).alias("rows")), RAW, RAW_ZONES)
-    return stored, int(seen.get["rows"])
+    rows = int(seen.get["rows"])
+    LOG.info("loaded %d zone rows", rows)
+    return stored, rows
 
 
 def run_ingestion(models: TripModels, warehouse: Warehouse, months: list[int] | None = None, skip_zones: bool = False) -> DataFrame:
