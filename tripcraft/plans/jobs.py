@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.config import DEFAULT_CONFIG
-from tripcraft.operators import analysis, cleaning, graph, marts, profiling, quality, raw_reports, regression
+from tripcraft.operators import analysis, cleaning, dimensions, graph, marts, profiling, quality, raw_reports, regression
 from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.export import export_marts_csv as write_marts_csv
 from tripcraft.plans.models import TripModels
@@ -118,9 +118,7 @@ def stage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_zones_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripcraft.operators.dimensions import stage_zones_unfilled as unfilled
-
-    return unfilled(_models(spark, data_dir).raw_zones)
+    return dimensions.stage_zones_unfilled(_models(spark, data_dir).raw_zones)
 
 
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
