@@ -69,16 +69,19 @@ def _step(table: DataFrame, ranks: DataFrame, base: float, damping: float, n: in
 def zone_flow_rank(
     fact: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-9,
-    steps_per_round: int = 15,
-    max_rounds: int = 40,
+    tolerance: float = 1e-8,
+    steps_per_round: int = 4,
+    max_rounds: int = 150,
 ) -> DataFrame:
     """Rank of every zone that appears at either end of a trip; ranks are positive and sum to 1.
 
     Iterates r = (1 - d) / n + d * (P^T r + dangling mass / n) until the largest
-    relative change over a round of steps is below ``tolerance``. The rank
-    vector has one row per zone, so it is broadcast to the edge partitions; it
-    is checkpointed after each round, which bounds the plan and the lineage.
+    relative change over a round of steps is below ``tolerance``; with
+    contraction d per step the remaining error is then below
+    tolerance * d^k / (1 - d^k) for k steps per round (about 1.1e-8 here). The
+    rank vector has one row per zone, so it is broadcast to the edge
+    partitions; it is checkpointed after each short round, which keeps both the
+    plan (planning time grows with its depth) and the lineage small.
     """
     edges = trip_graph(fact)
     table = _step_table(edges).checkpoint()
