@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 # coalescePartitions.minPartitionSize 128KB lets adaptive execution keep
 # several writer tasks when a rebalanced partitioned write is small (one task
 # would open hundreds of date files in turn); large writes are unaffected.
+# cleanCheckpoints removes the round-by-round checkpoints of iterative jobs
+# (zone-flow rank) once they are no longer referenced.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
