@@ -16,8 +16,9 @@ from tripcraft.plans.models import TripModels
 from tripcraft.plans.warehouse import EXPORT, Warehouse
 
 
-def test_zone_flow_rank_matches_dense_power_iteration(spark, sf001):
-    fact = TripModels(spark, sf001).fact_trips
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_zone_flow_rank_matches_dense_power_iteration(spark, folder):
+    fact = TripModels(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).fact_trips
     got = {r.location_id: r.rank for r in graph.zone_flow_rank(fact).collect()}
     edges = graph.trip_graph(fact).collect()
     nodes = sorted({e.src for e in edges} | {e.dst for e in edges})
@@ -44,8 +45,9 @@ def test_zone_flow_rank_matches_dense_power_iteration(spark, sf001):
         assert math.isclose(got[z], r[index[z]], rel_tol=1e-6)
 
 
-def test_fare_model_matches_least_squares(spark, sf001):
-    fact = TripModels(spark, sf001).fact_trips
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_fare_model_matches_least_squares(spark, folder):
+    fact = TripModels(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).fact_trips
     [row] = regression.fare_linear_model(fact).collect()
     data = np.array([(r.trip_distance_miles, r.trip_duration_minutes, r.fare_amount) for r in fact.select("trip_distance_miles", "trip_duration_minutes", "fare_amount").collect()])
     x = np.column_stack([np.ones(len(data)), data[:, 0], data[:, 1]])
@@ -67,8 +69,9 @@ def _rank_ok(values, v, p, tolerance_fraction=0.01):
     return v in values and below + 1 - slack <= exact_rank <= at_or_below + slack
 
 
-def test_fare_distribution_ranks(spark, sf01):
-    raw = TripModels(spark, sf01).raw_trips
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fare_distribution_ranks(spark, folder):
+    raw = TripModels(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).raw_trips
     [row] = profiling.fare_distribution(raw).collect()
     fares = [r.fare_amount for r in raw.select("fare_amount").collect() if r.fare_amount is not None]
     for name, p in profiling.FARE_PERCENTILES:
@@ -88,8 +91,9 @@ def test_distance_distribution_ranks(spark, sf01):
     assert row.over_100_miles == sum(1 for d in dists if d > 100)
 
 
-def test_zone_quantiles_and_distinct_counts(spark, sf01):
-    fact = TripModels(spark, sf01).fact_trips
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_zone_quantiles_and_distinct_counts(spark, folder):
+    fact = TripModels(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).fact_trips
     quant = {r.pickup_location_id: r for r in analysis.approx_fare_quantiles_by_zone(fact).collect()}
     distinct = {r.pickup_location_id: r for r in analysis.approx_distinct_routes(fact).collect()}
     by_zone: dict = {}
