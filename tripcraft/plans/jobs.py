@@ -75,15 +75,18 @@ def run_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_per_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and delivering files per pickup_date partition, to size partitions and check a load."""
     return raw_reports.rows_per_pickup_date(_models(spark, data_dir).raw_trips)
 
 
 def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose pickup month differs from their file's month, by file month and pickup month."""
     m = _models(spark, data_dir)
     return raw_reports.late_row_report(m.raw_trips, landed.file_months(m.manifest))
 
 
 def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows within each landed file, measured before any load keeps or drops them."""
     return raw_reports.duplicate_trip_report(_models(spark, data_dir).trip_records)
 
 
@@ -96,10 +99,12 @@ def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_trips_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged trips under the first six cleaning rules only (no total or revenue-per-mile rule)."""
     return _models(spark, data_dir).stg_trips_basic
 
 
 def cleaning_rule_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows charged to the first cleaning rule they fail, every rule listed, plus the kept rows."""
     m = _models(spark, data_dir)
     return cleaning.cleaning_rule_drops(m.raw_trips, cleaning.rule_table(spark), m.config)
 
@@ -118,14 +123,17 @@ def stage_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_zones_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged zones without filling missing borough or zone names."""
     return dimensions.stage_zones_unfilled(_models(spark, data_dir).raw_zones)
 
 
 def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zone dimension (airport flag for the two airport pickup zones) and return it."""
     return _warehouse(spark, data_dir).write(_models(spark, data_dir).dim_zone, CORE, "dim_zone")
 
 
 def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trip fact, partitioned by pickup_date, and return it."""
     m = _models(spark, data_dir)
     return _warehouse(spark, data_dir).write(m.fact_trips, CORE, "fact_trips", partition_by=("pickup_date",))
 
@@ -140,21 +148,25 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 # Marts -----------------------------------------------------------------------
 
 def mart_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the demand mart (hour x weekday x month x pickup zone, with share of all trips) and return it."""
     m = _models(spark, data_dir)
     return _warehouse(spark, data_dir).write(marts.mart_hourly_demand(m.fact_trips, m.dim_date, m.dim_zone), MART, "mart_hourly_demand")
 
 
 def mart_revenue_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the revenue-efficiency mart (hour x month x day type x borough) and return it."""
     m = _models(spark, data_dir)
     return _warehouse(spark, data_dir).write(marts.mart_revenue_efficiency(m.fact_trips, m.dim_date, m.dim_zone), MART, "mart_revenue_efficiency")
 
 
 def mart_route_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the route mart (directed zone pairs with at least 100 trips) and return it."""
     m = _models(spark, data_dir)
     return _warehouse(spark, data_dir).write(marts.mart_route_analysis(m.fact_trips, m.dim_zone, m.config), MART, "mart_route_analysis")
 
 
 def mart_zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zone KPI mart (volume, revenue, efficiency, fleet priority, peak load, utilization) and return it."""
     m = _models(spark, data_dir)
     return _warehouse(spark, data_dir).write(marts.mart_zone_kpis(m.fact_trips, m.dim_zone, m.config), MART, "mart_zone_kpis")
 
@@ -166,6 +178,7 @@ def zone_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's busiest hour of day and its trips."""
     return marts.peak_hour_by_zone(_models(spark, data_dir).fact_trips)
 
 
@@ -179,158 +192,194 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # Analyses ------------------------------------------------------------------
 
 def airport_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean revenue per trip of airport pickups and of all other pickups."""
     return quality.airport_revenue_comparison(_models(spark, data_dir).fact_trips)
 
 
 def airport_vs_citywide_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean revenue per trip of airport pickups against the citywide mean, and their ratio."""
     return analysis.airport_vs_citywide_revenue(_models(spark, data_dir).fact_trips)
 
 
 def evening_peak_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of cleaned trips picked up from 5 to 7 PM."""
     return analysis.evening_peak_share(_models(spark, data_dir).fact_trips)
 
 
 def borough_share_and_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup borough: share of trips, mean revenue per mile and its premium over Manhattan."""
     m = _models(spark, data_dir)
     return analysis.borough_share_and_premium(m.fact_trips, m.dim_zone)
 
 
 def hour_by_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour (rows) and weekday (columns), zeros filled."""
     return analysis.hour_by_weekday_heatmap(_models(spark, data_dir).fact_trips, spark)
 
 
 def weekday_weekend_hourly_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trips per calendar day for each hour, on weekdays and on weekend days."""
     m = _models(spark, data_dir)
     return analysis.weekday_weekend_hourly_curve(m.fact_trips, m.dim_date)
 
 
 def top_zone_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all revenue earned in the ten zones with the highest fleet priority score."""
     kpis = zone_kpis(spark, data_dir)
     revenue = kpis.select("zone_id", F.round(F.col("total_revenue") * 100).cast("long").alias("rev_s"))
     return analysis.top_zone_revenue_share(kpis, revenue)
 
 
 def best_and_worst_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most and five least efficient zones, ties included."""
     return analysis.best_and_worst_zones(zone_kpis(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest frequent routes, ties included."""
     m = _models(spark, data_dir)
     return analysis.top_routes(marts.mart_route_analysis(m.fact_trips, m.dim_zone, m.config))
 
 
 def daily_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue for every day of the calendar, zero on days without trips."""
     m = _models(spark, data_dir)
     return analysis.daily_trip_series(m.fact_trips, m.dim_date)
 
 
 def monthly_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean revenue per trip and congestion fees per pickup month."""
     m = _models(spark, data_dir)
     return analysis.monthly_revenue_summary(m.fact_trips, m.config.year)
 
 
 def cbd_fee_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips charged the central business district fee against trips not charged."""
     return analysis.cbd_fee_impact(_models(spark, data_dir).fact_trips)
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: trips and an approximate count of distinct dropoff zones."""
     return analysis.approx_distinct_routes(_models(spark, data_dir).fact_trips)
 
 
 def approx_fare_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: approximate median and 90th percentile fare and median revenue per mile."""
     return analysis.approx_fare_quantiles_by_zone(_models(spark, data_dir).fact_trips)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stationary share of taxi flow per zone over the directed trip graph."""
     return graph.zone_flow_rank(_models(spark, data_dir).fact_trips)
 
 
 def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of fare on distance and duration, with its r2, for fare reasonableness checks."""
     return regression.fare_linear_model(_models(spark, data_dir).fact_trips)
 
 
 # Profiling -------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the key raw columns and the row count, in one row."""
     return profiling.null_profile(_models(spark, data_dir).raw_trips)
 
 
 def null_profile_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null profile as (metric, value) rows."""
     return profiling.profile_to_long(null_profile(spark, data_dir))
 
 
 def null_profile_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter vendor: trips, missing passenger counts and airport fees."""
     return profiling.null_profile_by_vendor(_models(spark, data_dir).raw_trips)
 
 
 def fare_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fare extremes, approximate percentiles, mean and non-positive count."""
     return profiling.fare_distribution(_models(spark, data_dir).raw_trips)
 
 
 def fare_distribution_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw fare summary with exact percentiles, to check the approximate one."""
     return profiling.fare_distribution(_models(spark, data_dir).raw_trips, exact=True)
 
 
 def distance_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw distance extremes, approximate percentiles, zero and over-100-mile counts."""
     return profiling.distance_distribution(_models(spark, data_dir).raw_trips)
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable raw trips and mean fare per pickup hour."""
     return profiling.trips_by_hour(_models(spark, data_dir).raw_trips)
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable raw trips and mean fare per pickup weekday."""
     return profiling.trips_by_weekday(_models(spark, data_dir).raw_trips)
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable raw trips and mean fare per calendar month, years pooled."""
     return profiling.trips_by_month(_models(spark, data_dir).raw_trips)
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 busiest billable pickup zones with mean fare and distance."""
     return profiling.top_pickup_zones(_models(spark, data_dir).raw_trips)
 
 
 def top_pickup_zones_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 busiest billable pickup zones, named from the raw zone table."""
     m = _models(spark, data_dir)
     return profiling.top_pickup_zones_named(m.raw_trips, m.raw_zones)
 
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten raw rows, to see what the data looks like."""
     return profiling.preview(_models(spark, data_dir).raw_trips)
 
 
 # Data quality ----------------------------------------------------------------
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the 44 columns the data tests require to be filled."""
     return quality.check_not_null_columns(_all_models(_models(spark, data_dir)))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values in the four models whose key must be unique."""
     return quality.check_unique_keys(_all_models(_models(spark, data_dir)))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values outside the accepted lists for borough, day type and quarter."""
     return quality.check_accepted_values_all(_all_models(_models(spark, data_dir)))
 
 
 def check_no_negative_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips with a negative duration (no rows: pass)."""
     return quality.check_no_negative_duration(_models(spark, data_dir).fact_trips)
 
 
 def check_revenue_per_mile_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips of at least half a mile earning above 200 or below 0 per mile (no rows: pass)."""
     return quality.check_revenue_per_mile_cap(_models(spark, data_dir).fact_trips)
 
 
 def check_total_covers_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact trips whose total is below the fare (no rows: pass)."""
     return quality.check_total_covers_fare(_models(spark, data_dir).fact_trips)
 
 
 def check_airport_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row when airport pickups do not earn more per trip than other pickups (no rows: pass)."""
     return quality.check_airport_premium(_models(spark, data_dir).fact_trips)
 
 
 def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip counts that must agree across layers, with both counts and a pass flag."""
     m = _models(spark, data_dir)
     built = _all_models(m)
     return quality.check_layer_reconciliation(
@@ -345,5 +394,6 @@ def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 55 data tests in one table with failures and pass state."""
     m = _models(spark, data_dir)
     return quality.data_test_report(_all_models(m), m.config)
