@@ -224,3 +224,21 @@ def test_volume_order(spark, sf001):
     rows = order_by_volume(jobs.zone_kpis(spark, sf001), "zone_id").collect()
     trips = [r.total_trips for r in rows]
     assert trips == sorted(trips, reverse=True)
+
+
+def test_zone_flow_rank_small_graph_with_dangling_zone(spark):
+    """Made-up trips: 1->2 twice, 2->1, 2->2 (self-loop), 1->3; zone 3 has no outgoing trips; a null end is ignored."""
+    rows = [(1, 2), (1, 2), (2, 1), (2, 2), (1, 3), (None, 1), (3, None)]
+    fact = spark.createDataFrame(rows, "pickup_location_id long, dropoff_location_id long")
+    got = {r.location_id: r.rank for r in graph.zone_flow_rank(fact).collect()}
+    n, d = 3, 0.85
+    p = np.zeros((3, 3))
+    p[0, 1], p[0, 2] = 2 / 3, 1 / 3
+    p[1, 0], p[1, 1] = 0.5, 0.5
+    # Zone 3 spreads its rank evenly; solve r = (1-d)/n + d (P^T r + r3/n) exactly.
+    a = np.eye(3) - d * (p.T + np.outer(np.ones(3), [0, 0, 1]) / n)
+    exact = np.linalg.solve(a, np.full(3, (1 - d) / n))
+    assert set(got) == {1, 2, 3}
+    for zone in (1, 2, 3):
+        assert math.isclose(got[zone], exact[zone - 1], rel_tol=1e-6)
+    assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
