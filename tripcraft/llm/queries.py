@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm import licenses, packing, personal_data, token_files
+from tripcraft.llm import languages, licenses, packing, personal_data, token_files, toxicity
 from tripcraft.llm.storage import new_path
 
 
@@ -45,3 +45,18 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens; one row per piece."""
     return packing.pack_documents(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from two thirds of the labelled ones; the last third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (doc_id) and every web page (page_id); ``kept`` is false where none is known."""
+    documents = languages.identify_languages(languages.document_texts(table(spark, data_dir, "documents")))
+    pages = languages.identify_languages(languages.page_texts(table(spark, data_dir, "pages")))
+    return documents.unionByName(pages, allowMissingColumns=True).withColumn("kept", F.col("language") != languages.UNKNOWN)
