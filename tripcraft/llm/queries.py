@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm import languages, licenses, packing, personal_data, token_files, toxicity
+from tripcraft.llm import decontamination, languages, licenses, packing, personal_data, similar_vectors, token_files, toxicity
 from tripcraft.llm.storage import new_path
 
 
@@ -60,3 +60,14 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = languages.identify_languages(languages.document_texts(table(spark, data_dir, "documents")))
     pages = languages.identify_languages(languages.page_texts(table(spark, data_dir, "pages")))
     return documents.unionByName(pages, allowMissingColumns=True).withColumn("kept", F.col("language") != languages.UNKNOWN)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it."""
+    return decontamination.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, and its group; the group's first vector is kept."""
+    linked = similar_vectors.link_vectors(table(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
