@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm import decontamination, languages, licenses, packing, personal_data, similar_vectors, token_files, toxicity
+from tripcraft.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, similar_vectors, token_files, toxicity
 from tripcraft.llm.storage import new_path
 
 
@@ -71,3 +71,9 @@ def similar_vectors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's number of near duplicates, and its group; the group's first vector is kept."""
     linked = similar_vectors.link_vectors(table(spark, data_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates; the group's first document is kept."""
+    groups = near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
