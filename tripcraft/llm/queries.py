@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, similar_vectors, token_files, toxicity
+from tripcraft.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, repeated_passages, similar_vectors, token_files, toxicity
 from tripcraft.llm.storage import new_path
 
 
@@ -77,3 +77,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates; the group's first document is kept."""
     groups = near_duplicates.near_duplicates(table(spark, data_dir, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that stand earlier in the corpus: how much goes, and a checksum of the rest."""
+    left = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
