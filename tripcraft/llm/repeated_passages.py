@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tripcraft.llm.arrow import text_bytes
 from tripcraft.llm.hashing import chunks, fingerprints, running_sum, windows
-from tripcraft.llm.storage import stored
 
 #: Bytes of a passage, and of the pieces that name it.
 PASSAGE, PIECE = 100, 32
@@ -183,7 +182,9 @@ def _deal(texts: DataFrame, buckets: int) -> DataFrame:
                 content = fingerprints(sums, start, stop + PASSAGE - 1)
                 order = np.lexsort((start - places[text], ids[first + text], content))
                 again = np.append(False, content[order][1:] == content[order][:-1])
-                bucket = np.where(again, -1, (names[order] % np.uint64(buckets)).astype(np.int64))
+                # They travel without text, in buckets below 0.
+                bucket = (names[order] % np.uint64(buckets)).astype(np.int64)
+                bucket = np.where(again, -1 - int(places[-1]) % buckets, bucket)
                 order = order[np.argsort(bucket, kind="stable")]
                 bucket = np.sort(bucket, kind="stable")
                 cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
@@ -236,6 +237,8 @@ def _sort_bucket(rows: pa.Table) -> pa.Table:
     names, ids, starts, stretches = (_joined(rows[c], k) for c, k in (("names", np.uint64), ("ids", np.int64), ("starts", np.int64), ("stretches", np.int64)))
     data = _joined(rows["text"], np.uint8)
     length = stretches + PASSAGE - 1
+    if not len(data):
+        return _runs(ids, starts, starts + length)
     begin = np.cumsum(length) - length
     content = np.empty(len(names), np.uint64)
     for a in range(0, len(names), 10_000):
@@ -266,16 +269,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     buckets = 16 + size // BUCKET_BYTES
     repeated = _names(docs, buckets).groupBy("bucket").applyInArrow(_repeated, "doc_id bigint, name bigint, frequent boolean")
     found = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("name", "frequent")).alias("found"))
-    dealt = stored(_deal(docs.join(found, "doc_id").select("doc_id", "text", "found"), buckets), "segments")
-    sorted_ = dealt.where("bucket >= 0").groupBy("bucket").applyInArrow(_sort_bucket, _RUNS)
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, stretches = (_joined(pa.chunked_array([batch.column(c)]), np.int64) for c in ("ids", "starts", "stretches"))
-            yield from _runs(ids, starts, starts + stretches + PASSAGE - 1).to_batches()
-
-    copies = dealt.where("bucket < 0").select("ids", "starts", "stretches").mapInArrow(unpack, _RUNS)
-    return sorted_.unionAll(copies)
+    dealt = _deal(docs.join(found, "doc_id").select("doc_id", "text", "found"), buckets)
+    return dealt.groupBy("bucket").applyInArrow(_sort_bucket, _RUNS)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
