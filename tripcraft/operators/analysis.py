@@ -15,7 +15,6 @@ from tripcraft.config import DEFAULT_CONFIG
 from tripcraft.functions.rounding import cents, round_ratio
 from tripcraft.operators.aggregates import amount, cents_sum, mean_parts, mean_r2, pct_r, trip_count
 from tripcraft.operators.dimensions import zone_labels
-from tripcraft.plans.broadcast import broadcast_small
 
 
 def _all_rows() -> Window:
@@ -42,7 +41,7 @@ def borough_share_and_premium(fact: DataFrame, zones: DataFrame, reference_borou
     Unmatched zones form a null-borough group. The premium compares unrounded
     means exactly: (mean_b / mean_ref - 1) * 100, rounded to 1 place.
     """
-    labels = broadcast_small(zone_labels(zones).select(F.col("location_id").alias("pickup_location_id"), "borough"))
+    labels = zone_labels(zones).select(F.col("location_id").alias("pickup_location_id"), "borough")
     by_borough = (
         fact.join(labels, "pickup_location_id", "left")
         .groupBy("borough")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcraft.plans.broadcast import MAX_BROADCAST_ROWS
 
 DAMPING = 0.85
 
@@ -49,9 +48,9 @@ def _step_table(edges: DataFrame) -> DataFrame:
 
 
 def _step(table: DataFrame, ranks: DataFrame, base: float, damping: float, n: int) -> DataFrame:
-    """One power-iteration step: a broadcast join, one aggregation by zone and a window over zone rows."""
+    """One power-iteration step: a join, one aggregation by zone and a window over zone rows."""
     flows = (
-        table.join(F.broadcast(ranks.select(F.col("node").alias("src"), "rank")), "src")
+        table.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
         .groupBy("dst")
         .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
     )
@@ -79,8 +78,7 @@ def zone_flow_rank(
     relative change over a round of steps is below ``tolerance``; with
     contraction d per step the remaining error is then below
     tolerance * d^k / (1 - d^k) for k steps per round (about 1.1e-8 here). The
-    rank vector has one row per zone, so it is broadcast to the edge
-    partitions; it is checkpointed after each short round, which keeps both the
+    rank vector has one row per zone; it is checkpointed after each short round, which keeps both the
     plan (planning time grows with its depth) and the lineage small.
     """
     edges = trip_graph(fact)
@@ -88,8 +86,6 @@ def zone_flow_rank(
     n = table.filter(F.col("kind") == 1).count()
     if n == 0:
         return table.select(F.col("src").alias("location_id"), F.lit(None).cast("double").alias("rank")).limit(0)
-    if n > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{n} zones exceed the broadcast bound of the rank vector")
     base = (1.0 - damping) / n
     ranks = table.filter(F.col("kind") == 1).select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_rounds):
@@ -104,4 +100,6 @@ def zone_flow_rank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_rounds * steps_per_round} steps")
     return ranks.select(F.col("node").alias("location_id"), "rank")

@@ -27,7 +27,6 @@ from tripcraft.operators.aggregates import (
     trip_count,
 )
 from tripcraft.operators.dimensions import zone_labels
-from tripcraft.plans.broadcast import broadcast_small
 
 
 def _all_rows() -> Window:
@@ -44,7 +43,7 @@ def _pickup_labels(zones: DataFrame, **renames: str) -> DataFrame:
         F.col("location_id").alias("pickup_location_id"),
         *[F.col(src).alias(dst) for src, dst in renames.items()],
     )
-    return broadcast_small(labels)
+    return labels
 
 
 def mart_hourly_demand(fact: DataFrame, dates: DataFrame, zones: DataFrame) -> DataFrame:
@@ -144,18 +143,18 @@ def route_stats(fact: DataFrame) -> DataFrame:
 def mart_route_analysis(fact: DataFrame, zones: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Statistics of every directed zone pair with at least ``route_min_trips`` trips."""
     labels = zone_labels(zones)
-    pu = broadcast_small(labels.select(
+    pu = labels.select(
         F.col("location_id").alias("pickup_location_id"),
         F.col("zone_name").alias("pickup_zone"),
         F.col("borough").alias("pickup_borough"),
         F.col("is_airport").alias("_pu_airport"),
-    ))
-    do = broadcast_small(labels.select(
+    )
+    do = labels.select(
         F.col("location_id").alias("dropoff_location_id"),
         F.col("zone_name").alias("dropoff_zone"),
         F.col("borough").alias("dropoff_borough"),
         F.col("is_airport").alias("_do_airport"),
-    ))
+    )
     return (
         route_stats(fact)
         .filter(F.col("total_trips") >= config.route_min_trips)
@@ -255,11 +254,9 @@ def mart_zone_kpis(fact: DataFrame, zones: DataFrame, config: PipelineConfig = D
     ) * 100
     zones_with_trips = F.count(F.lit(1)).over(_all_rows())
     all_trips = F.sum("total_trips").over(_all_rows())
-    labels = broadcast_small(
-        zone_labels(zones).select(
+    labels = zone_labels(zones).select(
             F.col("location_id").alias("pickup_location_id"), "zone_name", "borough", "service_zone", "is_airport"
         )
-    )
     return (
         stats.select(
             "*",

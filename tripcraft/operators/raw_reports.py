@@ -23,7 +23,7 @@ def late_row_report(raw: DataFrame, file_months: DataFrame) -> DataFrame:
     """
     pickup_month = F.date_format("tpep_pickup_datetime", "yyyy-MM")
     return (
-        raw.join(F.broadcast(file_months), "file_id")
+        raw.join(file_months, "file_id")
         .withColumn("pickup_month", pickup_month)
         .filter(F.col("pickup_month").isNull() | (F.col("pickup_month") != F.col("file_month")))
         .groupBy("file_month", "pickup_month")

@@ -117,8 +117,11 @@ def replace_months(
         F.count(F.lit(1)).alias("rows"),
         F.collect_set(_partition_key(F.col("load_month"), F.col("pickup_date"))).alias("parts"),
     )
-    warehouse.write(observed, RAW, table, partition_by=RAW_PARTITIONS, replace_partitions=True, read_back=False)
-    metrics = seen.get
+    # Spark reports no metrics for a plan without rows.
+    metrics = {"rows": 0, "parts": []}
+    if not rows.isEmpty():
+        warehouse.write(observed, RAW, table, partition_by=RAW_PARTITIONS, replace_partitions=True, read_back=False)
+        metrics = seen.get
     written = set(metrics["parts"])
     stale = before - written
     if stale:
@@ -134,6 +137,8 @@ def replace_months(
 
 def with_load_month(raw: DataFrame, files: list) -> DataFrame:
     """Tag raw rows with the month of their delivering file (``files``: rows with file_id, file_month)."""
+    if not files:
+        return raw.withColumn("load_month", F.lit(None).cast("string"))
     month_of = F.create_map(*[x for r in files for x in (F.lit(int(r.file_id)), F.lit(r.file_month))])
     return raw.withColumn("load_month", F.element_at(month_of, F.col("file_id")))
 
@@ -144,8 +149,8 @@ def load_trip_months(
     """Load the chosen months' current files into the raw trip table.
 
     Files are validated from the manifest before any row is read; invalid files
-    are recorded in the rejected-file table and skipped, and a month without a
-    valid file loads nothing. Each loaded month's rows are replaced as a whole.
+    are recorded in the rejected-file table and skipped. Each chosen month's rows
+    are replaced as a whole, so a month without a valid file ends up empty.
     With ``full_reset`` the whole raw table is replaced by the chosen months
     (other months' rows are dropped). Returns the stored table, the month
     status and the row counts, which are also logged.
@@ -153,7 +158,7 @@ def load_trip_months(
     chosen = [int(m) for m in (models.config.months if months is None else months)]
     current = models.current_files.filter(F.col("month").isin(chosen)).select("file_id", "file_month").collect()
     ids = sorted(int(r.file_id) for r in current)
-    load_months = sorted({r.file_month for r in current})
+    load_months = [f"{models.config.year}-{month:02d}" for month in sorted(set(chosen))]
 
     warehouse.write(
         models.validated_files.filter(~F.col("is_valid")).select("file_id", "file_name", "file_month", "landed_at", "missing_columns"),
@@ -164,20 +169,17 @@ def load_trip_months(
     rejected = models.validated_files.filter(~F.col("is_valid")).select("file_name", "missing_columns").collect()
     for r in rejected:
         LOG.warning("rejected %s: missing %s", r.file_name, list(r.missing_columns))
-    rows_loaded = 0
-    if ids:
-        raw = with_load_month(trips.raw_trip_table(models.trip_records, ids), current)
-        if full_reset:
-            seen = Observation("raw_reset")
-            warehouse.write(raw.observe(seen, F.count(F.lit(1)).alias("rows")), RAW, RAW_TRIPS, partition_by=RAW_PARTITIONS, read_back=False)
-            rows_loaded = int(seen.get["rows"])
-        else:
-            rows_loaded = replace_months(warehouse, raw, load_months)
-
-    status = month_status(models).filter(F.col("month").isin(chosen))
-    warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True, read_back=False)
-    table = raw_table(warehouse) if warehouse.exists(RAW, RAW_TRIPS) else trips.raw_trip_table(models.trip_records, [])
+    raw = with_load_month(trips.raw_trip_table(models.trip_records, ids), current)
+    if full_reset or not warehouse.exists(RAW, RAW_TRIPS):
+        warehouse.write(raw if full_reset else raw.limit(0), RAW, RAW_TRIPS, partition_by=RAW_PARTITIONS, read_back=False)
+    rows_loaded = None if full_reset else replace_months(warehouse, raw, load_months)
+    names = [*trips.RAW_TRIP_COLUMNS, "pickup_date"]
+    table = warehouse.spark.read.schema(raw.schema).parquet(warehouse.path(RAW, RAW_TRIPS)).select(*names)
     table_rows = table.count()
+    rows_loaded = table_rows if rows_loaded is None else rows_loaded
+
+    status = month_status(models).filter(F.col("month").isin(chosen)).withColumn("table_rows", F.lit(table_rows).cast("long"))
+    warehouse.write(status.withColumn("status_month", F.col("month")), STATE, LOAD_STATUS, partition_by=("status_month",), replace_partitions=True, read_back=False)
     LOG.info("loaded %d rows for months %s; raw table has %d rows", rows_loaded, load_months, table_rows)
     return LoadResult(table, status, rows_loaded, table_rows)
 

@@ -104,8 +104,12 @@ def refresh_fact_for_month(warehouse: Warehouse, month: int, config: PipelineCon
         ):
             seen = Observation(f"dates_{name}")
             observed = df.observe(seen, F.collect_set(F.col("pickup_date").cast("string")).alias("dates"))
-            warehouse.write(observed, layer, name, partition_by=("pickup_date",), replace_partitions=True, read_back=False)
-            empty = {str(d) for d in dates} - set(seen.get["dates"])
+            written: set[str] = set()
+            # Spark reports no metrics for a plan without rows.
+            if not df.isEmpty():
+                warehouse.write(observed, layer, name, partition_by=("pickup_date",), replace_partitions=True, read_back=False)
+                written = set(seen.get["dates"])
+            empty = {str(d) for d in dates} - written
             if empty:
                 schema = warehouse.read(layer, name).drop("pickup_date").schema
                 blank = warehouse.spark.createDataFrame([], schema)

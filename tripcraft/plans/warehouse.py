@@ -3,13 +3,15 @@
 Tables live under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (read from the session), one warehouse per input
 folder. Writes replace a table in full, or replace only the partitions they
-carry (dynamic partition overwrite), so a rerun never appends duplicates and a
-stopped write leaves the previous version in place until the job commits.
+carry (dynamic partition overwrite), so a rerun never appends duplicates. A full
+rewrite goes to a folder of its own and takes the table's place when it is
+complete, so a failed one leaves the previous version as it was.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -96,9 +99,29 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
             writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
-        writer.parquet(self.path(layer, name))
+        if replace_partitions:
+            writer.parquet(self.path(layer, name))
+        else:
+            complete = f"{self.path(layer, name)}.new-{uuid.uuid4().hex}"
+            writer.parquet(complete)
+            self._replace(self.path(layer, name), complete)
         if not read_back:
             return None
-        if not self.exists(layer, name):
-            return self.spark.createDataFrame([], df.schema)
-        return self.read(layer, name).select(*df.columns)
+        # The schema is given, as a table without rows has no file to take it from.
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name)).select(*df.columns)
+
+    def _replace(self, path: str, complete: str) -> None:
+        """Put a complete table in place of the one at ``path``.
+
+        A previous version that this warehouse object wrote is deleted; an older one
+        stays beside the table, with ``.previous`` in its name.
+        """
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = folder(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        previous = f"{path}.previous-{uuid.uuid4().hex}"
+        replaced = fs.exists(folder(path)) and fs.rename(folder(path), folder(previous))
+        if not fs.rename(folder(complete), folder(path)):
+            raise RuntimeError(f"{complete} could not take the place of {path}")
+        if replaced and path in self._written:
+            fs.delete(folder(previous), True)
+        self._written.add(path)

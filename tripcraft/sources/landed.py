@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from tripcraft.config import REQUIRED_TRIP_COLUMNS
 
-# A manifest lists files, not trips; it is collected only below this size.
-MAX_MANIFEST_FILES = 100_000
-
-
 def _required_array() -> Column:
     return F.array(*[F.lit(c) for c in REQUIRED_TRIP_COLUMNS])
 
@@ -81,13 +77,9 @@ def current_files(validated: DataFrame, year: int, months: Iterable[int]) -> Dat
 def collect_file_ids(files: DataFrame) -> list[int]:
     """File ids of a manifest-derived frame, for a literal filter the Parquet scan pushes down.
 
-    Manifests list files (one row per landed file), so this is bounded; the
-    bound is checked rather than assumed.
+    The frame has one row per chosen month at most.
     """
-    rows = files.select("file_id").limit(MAX_MANIFEST_FILES + 1).collect()
-    if len(rows) > MAX_MANIFEST_FILES:
-        raise ValueError(f"manifest lists more than {MAX_MANIFEST_FILES} files")
-    return sorted({int(r.file_id) for r in rows})
+    return sorted({int(r.file_id) for r in files.select("file_id").collect()})
 
 
 def file_months(manifest: DataFrame) -> DataFrame:
