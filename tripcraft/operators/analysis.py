@@ -236,3 +236,37 @@ def approx_fare_quantiles_by_zone(fact: DataFrame) -> DataFrame:
     ).select(
         "pickup_location_id", "trips", F.col("_fare")[0].alias("fare_p50"), F.col("_fare")[1].alias("fare_p90"), "rpm_p50"
     )
+
+
+def _down_to_here() -> Window:
+    """From the busiest row to this one, rows with equal trips included (mart rows, bounded by zones or routes)."""
+    return Window.orderBy(F.desc("total_trips")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def zones_by_volume(zone_kpis: DataFrame) -> DataFrame:
+    """All zones, busiest first, with the share of trips and revenue held by the zones down to each."""
+    revenue = cents(F.col("total_revenue"))
+    return zone_kpis.select(
+        F.rank().over(Window.orderBy(F.desc("total_trips"))).cast("long").alias("position"),
+        "zone_id",
+        "zone_name",
+        "borough",
+        "total_trips",
+        "total_revenue",
+        pct_r(F.sum("total_trips").over(_down_to_here()), F.sum("total_trips").over(_all_rows()), 2).alias("cumulative_trips_pct"),
+        pct_r(F.sum(revenue).over(_down_to_here()), F.sum(revenue).over(_all_rows()), 2).alias("cumulative_revenue_pct"),
+    ).orderBy("position")
+
+
+def routes_by_volume(routes: DataFrame, fact: DataFrame) -> DataFrame:
+    """All frequent routes, busiest first, with the share of all trips held by the routes down to each."""
+    return routes.crossJoin(F.broadcast(fact.agg(F.count(F.lit(1)).alias("all_trips")))).select(
+        F.rank().over(Window.orderBy(F.desc("total_trips"))).cast("long").alias("position"),
+        "pickup_location_id",
+        "dropoff_location_id",
+        "pickup_zone",
+        "dropoff_zone",
+        "total_trips",
+        "total_revenue",
+        pct_r(F.sum("total_trips").over(_down_to_here()), F.col("all_trips"), 2).alias("cumulative_trips_pct"),
+    ).orderBy("position")

@@ -393,6 +393,18 @@ t AS (SELECT count(DISTINCT zone_id) FILTER (WHERE zone_id IN (SELECT zone_id FR
 SELECT CAST(zones_counted AS BIGINT) AS zones_counted, coalesce(top_s, 0) / 100 AS top_revenue, coalesce(all_s, 0) / 100 AS total_revenue,
   {_rr('coalesce(top_s, 0) * 100', 'all_s', 1)} AS revenue_share_pct FROM t"""
 
+_DOWN = "OVER (ORDER BY total_trips DESC)"
+ZONES_BY_VOLUME_SQL = MODELS_CTE + "," + _ZONE_KPIS + f"""
+SELECT CAST(rank() {_DOWN} AS BIGINT) AS position, zone_id, zone_name, borough, total_trips, total_revenue,
+  {_rr(f"100 * sum(total_trips) {_DOWN}", "sum(total_trips) OVER ()", 2)} AS cumulative_trips_pct,
+  {_rr(f"100 * sum({_c('total_revenue')}) {_DOWN}", f"sum({_c('total_revenue')}) OVER ()", 2)} AS cumulative_revenue_pct
+FROM zone_kpis"""
+
+ROUTES_BY_VOLUME_SQL = MODELS_CTE + "," + _ROUTES + f"""
+SELECT CAST(rank() {_DOWN} AS BIGINT) AS position, pickup_location_id, dropoff_location_id, pickup_zone, dropoff_zone,
+  total_trips, total_revenue, {_rr(f"100 * sum(total_trips) {_DOWN}", "(SELECT count(*) FROM stg)", 2)} AS cumulative_trips_pct
+FROM routes"""
+
 _NOT_NULL_MODELS = (
     ("stg_zones", "stg_zones", ("location_id", "borough", "zone_name")),
     ("stg_trips", "stg", ("pickup_datetime", "dropoff_datetime", "pickup_date", "pickup_location_id", "fare_amount", "total_amount", "trip_distance_miles")),
@@ -509,6 +521,8 @@ ORACLE_SQL: dict[str, str] = {
     "best_and_worst_zones": BEST_AND_WORST_ZONES_SQL,
     "top_routes": TOP_ROUTES_SQL,
     "top_zone_revenue_share": TOP_ZONE_REVENUE_SHARE_SQL,
+    "zones_by_volume": ZONES_BY_VOLUME_SQL,
+    "routes_by_volume": ROUTES_BY_VOLUME_SQL,
     "check_not_null_columns": CHECK_NOT_NULL_COLUMNS_SQL,
     "null_profile_long": NULL_PROFILE_LONG_SQL,
     "quarantine_rejected_trips": QUARANTINE_REJECTED_TRIPS_SQL,

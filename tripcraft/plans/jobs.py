@@ -132,6 +132,11 @@ def build_dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, data_dir).write(_models(spark, data_dir).dim_zone, CORE, "dim_zone")
 
 
+def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the calendar dimension over the days of the landed year and return it."""
+    return _warehouse(spark, data_dir).write(_models(spark, data_dir).dim_date, CORE, "dim_date")
+
+
 def build_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trip fact, partitioned by pickup_date, and return it."""
     m = _models(spark, data_dir)
@@ -241,6 +246,17 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.top_routes(marts.mart_route_analysis(m.fact_trips, m.dim_zone, m.config))
 
 
+def zones_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pickup zones, busiest first, with the share of trips and revenue that the busiest hold together."""
+    return analysis.zones_by_volume(zone_kpis(spark, data_dir))
+
+
+def routes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All frequent routes, busiest first, with the share of all trips that the busiest hold together."""
+    m = _models(spark, data_dir)
+    return analysis.routes_by_volume(marts.mart_route_analysis(m.fact_trips, m.dim_zone, m.config), m.fact_trips)
+
+
 def daily_trip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue for every day of the calendar, zero on days without trips."""
     m = _models(spark, data_dir)
