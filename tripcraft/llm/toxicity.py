@@ -23,11 +23,14 @@ from tripcraft.llm.hashing import LOWER, chunks, fingerprints, running_sum, word
 TRAINING_TEXTS = 3000
 
 #: Of each class: landmarks of the kernel, and words in a fit. Other words that are looked through for hard cases.
-LANDMARKS, TRAINING_WORDS, OTHER_WORDS = 400, 3000, 200_000
+LANDMARKS, TRAINING_WORDS, OTHER_WORDS = 300, 3000, 200_000
 
 #: Fits, each with the hard cases of the one before; and the weight of the machine's own size in a fit.
 ROUNDS, RIDGE = 5, 1e-4
 
+#: Words that are written out as vectors of all triples at once.
+_ROWS = 500
+
 #: Twice the log-likelihood ratio from which a word counts as an insult.
 LEAST_EVIDENCE = 20.0
 
@@ -116,7 +119,7 @@ def _fit_once(insults: list[str], others: list[str], rarity: np.ndarray, rng: np
     useful = size > 1e-4
     # Inner products of mapped words equal the kernel on the landmarks' span.
     to_map = (landmarks.T @ (basis[:, useful] / np.sqrt(size[useful]))) * rarity[:, None]
-    mapped = np.concatenate([word_vectors(words[i : i + 2000]) @ to_map for words in (insults, others) for i in range(0, len(words), 2000)])
+    mapped = np.concatenate([word_vectors(words[i : i + _ROWS]) @ to_map for words in (insults, others) for i in range(0, len(words), _ROWS)])
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
     label = np.repeat([1.0, -1.0], [len(insults), len(others)])
     share = np.where(label > 0, 0.5 / len(insults), 0.5 / len(others))
@@ -143,7 +146,7 @@ def fit_words(insults: list[str], others: list[str], seed: int = 7) -> np.ndarra
     """
     rng = np.random.default_rng(seed)
     near = others[:TRAINING_WORDS]
-    power = sum((word_vectors(near[i : i + 2000]) ** 2).sum(axis=0) for i in range(0, len(near), 2000)) / len(near)
+    power = sum((word_vectors(near[i : i + _ROWS]) ** 2).sum(axis=0) for i in range(0, len(near), _ROWS)) / len(near)
     rarity = (1 / np.sqrt(1 + power * 1e4)).astype(np.float32)
     for _ in range(ROUNDS):
         weights = _fit_once(insults, near, rarity, rng)
