@@ -178,21 +178,31 @@ def _deal(texts: DataFrame, buckets: int) -> DataFrame:
                 start, stop = np.concatenate([start[keep], single]), np.concatenate([stop[keep], single + 1])
                 if not len(names):
                     continue
+
+                def packed(text: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[bytes, bytes, bytes]:
+                    """doc_ids, starts and numbers of stretches."""
+                    return tuple(x.astype(np.int64).tobytes() for x in (ids[first + text], start - places[text], stop - start))
+
                 # Of equal segments in these texts, the first stands for all; the others repeat it in full.
                 content = fingerprints(sums, start, stop + PASSAGE - 1)
                 order = np.lexsort((start - places[text], ids[first + text], content))
                 again = np.append(False, content[order][1:] == content[order][:-1])
-                # They travel without text, in buckets below 0.
+                rows = []
+                copies = order[again]
+                if len(copies):
+                    # Copies need no sorting: runs of them travel without text, in buckets below 0.
+                    copies = copies[np.lexsort((start[copies], text[copies]))]
+                    new = np.append(True, (start[copies][1:] != stop[copies][:-1]) | (text[copies][1:] != text[copies][:-1]))
+                    one, last = copies[new], copies[np.append(np.flatnonzero(new)[1:] - 1, len(copies) - 1)]
+                    rows.append((-1 - int(places[-1]) % buckets, b"", *packed(text[one], start[one], stop[last]), b""))
+                order = order[~again]
                 bucket = (names[order] % np.uint64(buckets)).astype(np.int64)
-                bucket = np.where(again, -1 - int(places[-1]) % buckets, bucket)
-                order = order[np.argsort(bucket, kind="stable")]
-                bucket = np.sort(bucket, kind="stable")
+                order, bucket = order[np.argsort(bucket, kind="stable")], np.sort(bucket)
                 cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(bucket))
-                rows = []
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     o = order[a:b]
-                    body = b"" if bucket[a] < 0 else b"".join(data[i:j].tobytes() for i, j in zip(start[o].tolist(), (stop[o] + PASSAGE - 1).tolist(), strict=True))
-                    rows.append((bucket[a], names[o].tobytes(), ids[first + text[o]].astype(np.int64).tobytes(), (start[o] - places[text[o]]).astype(np.int64).tobytes(), (stop[o] - start[o]).astype(np.int64).tobytes(), body))
+                    body = b"".join(data[i:j].tobytes() for i, j in zip(start[o].tolist(), (stop[o] + PASSAGE - 1).tolist(), strict=True))
+                    rows.append((bucket[a], names[o].tobytes(), *packed(text[o], start[o], stop[o]), body))
                 types = [pa.int64(), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["bucket", "names", "ids", "starts", "stretches", "text"])
 
