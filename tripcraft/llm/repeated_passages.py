@@ -292,8 +292,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept``, the remaining bytes. A null text is empty. doc_ids must be unique; a
     text without one keeps all its bytes.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    runs = repeated_runs(docs.where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    # Dealing passages and cutting texts both join on the same plain rows, so Spark shuffles the texts once; renaming would hide that.
+    kinds = {"doc_id": "bigint", "text": "string"}
+    docs = docs.select(*(c if docs.schema[c].dataType.simpleString() == kind else F.col(c).cast(kind).alias(c) for c, kind in kinds.items()))
+    named = docs.where("doc_id is not null")
+    runs = repeated_runs(named).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -317,4 +320,6 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             columns = [batch.column("doc_id"), pa.array(np.diff(places)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    with_runs = named.join(runs, "doc_id", "left").select("doc_id", "text", "runs")
+    unnamed = docs.where("doc_id is null").withColumn("runs", F.lit(None).cast(with_runs.schema["runs"].dataType))
+    return with_runs.unionAll(unnamed).mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
