@@ -135,6 +135,23 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, g in enumerate(group) if k == g}
 
 
+@pytest.mark.parametrize("part_size", [500_000, 20_000])
+def test_groups_of_one_bucket_joined_by_single_links(spark, monkeypatch, part_size):
+    """Texts share much of a common text, so they meet in the same buckets, but only neighbours are similar enough."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", part_size)
+    rng = np.random.default_rng(11)
+    common, own = made_up_words(rng, 100), [made_up_words(rng, 12) for _ in range(90)]
+    texts = [f"{common} {' '.join(own[k : k + 3])}" for k in range(88) if k % 9]
+    sets = [plain_shingles(t) for t in texts]
+    group = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 5 < len(set(group)) < 60
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(group))
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(1)
     errors = []
