@@ -242,3 +242,10 @@ def test_zone_flow_rank_small_graph_with_dangling_zone(spark):
     for zone in (1, 2, 3):
         assert math.isclose(got[zone], exact[zone - 1], rel_tol=1e-6)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
+
+
+def test_fare_model_without_a_single_best_fit(spark):
+    schema = "fare_amount double, trip_distance_miles double, trip_duration_minutes double"
+    for rows in ([], [(5.0, 1.0, 2.0)], [(5.0, 1.0, 2.0), (8.0, 2.0, 4.0), (12.0, 3.0, 6.0)]):
+        [row] = regression.fare_linear_model(spark.createDataFrame(rows, schema)).collect()
+        assert (row.rows, row.per_mile, row.per_minute, row.r2) == (len(rows), None, None, None)

@@ -25,7 +25,7 @@ def fare_linear_model(fact: DataFrame) -> DataFrame:
         F.sum(a * a).alias("saa"), F.sum(b * b).alias("sbb"), F.sum(a * b).alias("sab"),
         F.sum(a * y).alias("say"), F.sum(b * y).alias("sby"), F.sum(y * y).alias("syy"),
     )
-    n = F.col("n").cast("double")
+    n = F.nullif(F.col("n").cast("double"), F.lit(0.0))
     caa = F.col("saa") - F.col("sa") * F.col("sa") / n
     cbb = F.col("sbb") - F.col("sb") * F.col("sb") / n
     cab = F.col("sab") - F.col("sa") * F.col("sb") / n
@@ -33,16 +33,17 @@ def fare_linear_model(fact: DataFrame) -> DataFrame:
     cby = F.col("sby") - F.col("sb") * F.col("sy") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     det = caa * cbb - cab * cab
-    per_mile = (cay * cbb - cby * cab) / det
-    per_minute = (cby * caa - cay * cab) / det
+    # Without spread, or with distance and duration in proportion, no single fit is best: the result is null.
+    per_mile = F.try_divide(cay * cbb - cby * cab, det)
+    per_minute = F.try_divide(cby * caa - cay * cab, det)
     solved = m.select(
         "*",
         per_mile.alias("per_mile"),
         per_minute.alias("per_minute"),
         cay.alias("_cay"), cby.alias("_cby"), cyy.alias("_cyy"),
     )
-    intercept = (F.col("sy") - F.col("per_mile") * F.col("sa") - F.col("per_minute") * F.col("sb")) / F.col("n")
-    r2 = (F.col("per_mile") * F.col("_cay") + F.col("per_minute") * F.col("_cby")) / F.col("_cyy")
+    intercept = F.try_divide(F.col("sy") - F.col("per_mile") * F.col("sa") - F.col("per_minute") * F.col("sb"), F.col("n"))
+    r2 = F.try_divide(F.col("per_mile") * F.col("_cay") + F.col("per_minute") * F.col("_cby"), F.col("_cyy"))
     return solved.select(
         intercept.alias("intercept"),
         "per_mile",
