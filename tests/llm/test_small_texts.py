@@ -179,6 +179,14 @@ def test_repeated_passages_equal_plain_search(docs, empty):
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [68, 69, 70])
+def test_line_repeated_in_a_single_text(spark, size):
+    """With a line of 69 bytes, each passage holds each of its short pieces exactly once."""
+    line = made_up_words(np.random.default_rng(4), 40)[:size]
+    left = repeated_passages.remove_repeats(spark.createDataFrame([(1, line * 3)], "doc_id bigint, text string"))
+    assert [(r["n_removed"], bytes(r["kept"]).decode()) for r in left.collect()] == [(2 * size, line)]
+
+
 def test_frequent_names_are_split_without_loss(spark, monkeypatch):
     """A short line that many different texts share names many segments, none of which repeats."""
     rng = np.random.default_rng(9)

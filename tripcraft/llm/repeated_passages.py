@@ -109,6 +109,8 @@ def _segments(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndar
     end = np.append(start[1:], len(at))
     first = at[start]
     itself = np.add.reduceat(equal[at].astype(np.int64), start) > 0 if len(at) else new
+    # One piece lies in so many stretches at most; a longer segment holds its smallest piece again, even if never twice in one stretch.
+    itself |= end - start > PASSAGE - PIECE + 1
     return name[start], np.searchsorted(places, first, side="right") - 1, first, first + (end - start), itself
 
 
