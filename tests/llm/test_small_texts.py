@@ -252,6 +252,18 @@ def test_benchmark_items_with_replaced_words(spark, docs, empty):
     assert decontamination.remove_leaks(docs, benchmark).count() == docs.count()
 
 
+def test_excerpts_of_long_benchmark_items(spark):
+    rng = np.random.default_rng(6)
+    short, long = made_up_words(rng, 59).split(), made_up_words(rng, 400).split()
+    noise = made_up_words(rng, 100)
+    moved = [w for k, word in enumerate(long[100:140]) for w in ([word, "inserted"] if k % 12 == 11 else [word])]
+    excerpts = [short[10:50], long[150:350], moved, long[50:65], long[50:65] * 3]
+    table = spark.createDataFrame([(k, f"{noise} {' '.join(e)} {noise}") for k, e in enumerate(excerpts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(short)), (2, " ".join(long))], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, benchmark).collect()} == {(0, 1), (1, 2), (2, 2)}
+    assert {r["doc_id"] for r in decontamination.remove_leaks(table, benchmark).collect()} == {3, 4}
+
+
 def test_toxicity_on_held_out_texts(spark, sf01, docs, empty):
     texts, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -3,12 +3,15 @@
 A seed is a fixed mask over neighbouring words: the hash of the words it looks at,
 whatever stands between them. So a passage with replaced words still shares seeds
 with the original. Where a seed of a text meets one of a benchmark item, the two
-are laid side by side and compared word by word. All steps are DataFrame
-expressions.
+are laid side by side and compared word by word. A text holds an item when it has
+enough words of the whole item, or of any stretch of some length: an excerpt of a
+long item gives it away too. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +19,12 @@ from pyspark.sql import functions as F
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
 SPAN = 7
 
-#: Share of an item's words that a text must hold in place.
+#: Share of the words of an item, or of a stretch of it, that a text must hold in place.
 LEAST_SHARE = 0.75
 
+#: Words of a stretch, and how far words put in or left out may move its parts against each other.
+STRETCH, MOVED = 25, 8
+
 #: Seeds of a benchmark that are sent to every executor; a larger benchmark is joined by shuffle.
 BROADCAST_SEEDS = 1_000_000
 
@@ -40,9 +46,11 @@ def seeds(table: DataFrame, *keep: str) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of texts and benchmark items they hold: doc_id, item_id, share of the item's words found in place.
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text. Null and short
-    texts (under seven words) hold no item and are none. Texts with the same doc_id
-    are judged as one; a repeated item is reported once.
+    An item is held when ``least_share`` of its words, or of any 25 words in a row,
+    are found; so the share of a long item's excerpt can be small. ``docs`` has
+    doc_id and text, ``benchmark`` item_id and text. Null and short texts (under
+    seven words) hold no item and are none. Texts with the same doc_id are judged as
+    one; a repeated item is reported once.
     """
     items = benchmark.select("item_id", words("text").alias("words"))
     keys = seeds(items, "item_id").select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")).distinct()
@@ -50,15 +58,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
         keys = F.broadcast(keys)
     hits = seeds(docs.select("doc_id", words("text").alias("words")), "doc_id").join(keys, "seed")
     shift = F.col("at") - F.col("item_at")
-    n = F.size("item_words")
-    there = F.slice("words", F.greatest(shift, F.lit(0)) + 1, n)
-    item = F.slice("item_words", F.greatest(-shift, F.lit(0)) + 1, n)
-    same = F.size(F.filter(F.zip_with(there, item, lambda a, b: a == b), lambda equal: equal))
-    # Words put in or left out move the rest of a passage, so an item's shifts add up.
-    aligned = hits.select("doc_id", "item_id", shift.alias("shift"), n.alias("n"), same.alias("same"))
-    by_shift = aligned.groupBy("doc_id", "item_id", "shift").agg(F.max("same").alias("same"), F.max("n").alias("n"))
-    share = F.least(F.lit(1.0), F.sum("same") / F.max("n"))
-    return by_shift.groupBy("doc_id", "item_id").agg(share.alias("share")).where(F.col("share") >= least_share)
+    there = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item_words"))
+    before = F.greatest(-shift, F.lit(0))
+    same = F.array_compact(F.transform(there, lambda word, k: F.when(word == F.get("item_words", k + before), k + before)))
+    aligned = hits.select("doc_id", "item_id", shift.alias("shift"), F.size("item_words").alias("n"), same.alias("same"))
+    by_shift = aligned.groupBy("doc_id", "item_id", "shift").agg(F.max(F.size("same")).alias("n_same"), F.max("n").alias("n"), F.flatten(F.collect_set("same")).alias("same"))
+    # Words put in or left out move the rest of a passage, so shifts add up: all of them for the item, close ones for a stretch.
+    # Each shift is in two bands, so that any two close ones share a band; it counts for the item in the first.
+    band = F.floor(F.col("shift") / MOVED)
+    banded = by_shift.select("doc_id", "item_id", "n", "n_same", "same", F.posexplode(F.array(band, band + 1)).alias("again", "band"))
+    found = F.array_sort(F.array_distinct(F.flatten(F.collect_list("same"))))
+    by_band = banded.groupBy("doc_id", "item_id", "band").agg(F.sum(F.when(F.col("again") == 0, F.col("n_same")).otherwise(0)).alias("n_same"), F.max("n").alias("n"), found.alias("found"))
+    # A stretch has enough words when the last of so many found in a row is near the first.
+    enough = math.ceil(least_share * STRETCH)
+    near = F.zip_with("found", F.slice("found", enough, F.greatest(F.size("found"), F.lit(1))), lambda first, last: F.coalesce(last - first < STRETCH, F.lit(False)))
+    judged = by_band.select("doc_id", "item_id", "n_same", "n", F.exists(near, lambda x: x).alias("stretch"))
+    share = F.least(F.lit(1.0), F.sum("n_same") / F.max("n"))
+    held = judged.groupBy("doc_id", "item_id").agg(share.alias("share"), F.max("stretch").alias("stretch"))
+    return held.where((F.col("share") >= least_share) | F.col("stretch")).select("doc_id", "item_id", "share")
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
