@@ -252,6 +252,13 @@ def test_benchmark_items_with_replaced_words(spark, docs, empty):
     assert decontamination.remove_leaks(docs, benchmark).count() == docs.count()
 
 
+def test_benchmark_item_with_every_fourth_word_replaced(spark):
+    item = made_up_words(np.random.default_rng(8), 40).split()
+    text = " ".join("other" if k % 4 == 3 else w for k, w in enumerate(item))
+    table, benchmark = spark.createDataFrame([(1, text)], "doc_id bigint, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, benchmark).collect()] == [(1, 7)]
+
+
 def test_excerpts_of_long_benchmark_items(spark):
     rng = np.random.default_rng(6)
     short, long = made_up_words(rng, 59).split(), made_up_words(rng, 400).split()

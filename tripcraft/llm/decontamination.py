@@ -15,8 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words that each mask looks at, counted from its first.
-MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
+#: Words that each mask looks at, counted from its first. The last one fits between words replaced at every fourth place.
+MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 4, 5))
 SPAN = 7
 
 #: Share of the words of an item, or of a stretch of it, that a text must hold in place.
