@@ -135,6 +135,14 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert {r["doc_id"] for r in kept.collect()} == {k for k, g in enumerate(group) if k == g}
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    rng = np.random.default_rng(12)
+    a, b, c = (made_up_words(rng, 60) for _ in range(3))
+    rows = [(1, a), (1, a), (2, b), (2, f"{a} more"), (None, b), (None, c), (None, c), (3, None), (3, None)]
+    kept = near_duplicates.keep_first_of_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
+
+
 @pytest.mark.parametrize("part_size", [500_000, 20_000])
 def test_groups_of_one_bucket_joined_by_single_links(spark, monkeypatch, part_size):
     """Texts share much of a common text, so they meet in the same buckets, but only neighbours are similar enough."""

@@ -268,6 +268,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def keep_first_of_group(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one text of each group of near duplicates, that with the smallest doc_id; all columns stay."""
-    others = near_duplicates(docs, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one text of each group of near duplicates, that with the smallest doc_id; all columns stay.
+
+    Each row is a text of its own, so doc_ids may be repeated or null; null comes last.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    firsts = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
