@@ -238,10 +238,10 @@ def test_licenses(spark, empty):
 
 def test_languages_of_short_and_empty_texts(spark, docs, empty):
     english, german = "the cat and the dog were there with that other thing", "der hund und die katze sind nicht in dem garten gewesen"
-    rows = [(k, (english, german)[k % 2], ("en", "de")[k % 2], "a.example") for k in range(40)] + [(90, None, None, None), (91, "", "en", None), (92, german, None, "a.example"), (93, "日本語の文章です", None, None)]
+    rows = [(k, (english, german)[k % 2], ("en", "de")[k % 2], "a.example") for k in range(40)] + [(90, None, None, None), (91, "", "en", None), (92, german, None, "a.example"), (93, "日本語の文章です", None, None), (94, "1234 5678, 90.12! 3456", None, None), (95, "— … — “…” —", None, "a.example")]
     texts = spark.createDataFrame(rows, "doc_id bigint, text string, declared string, host string")
     found = {r["doc_id"]: r["language"] for r in languages.identify_languages(texts).collect()}
-    assert [found[k] for k in (0, 1, 90, 91, 92)] == ["en", "de", "unknown", "unknown", "de"]
+    assert [found[k] for k in (0, 1, 90, 91, 92, 94, 95)] == ["en", "de", "unknown", "unknown", "de", "unknown", "unknown"]
     assert languages.keep_known_languages(docs).columns == docs.columns
     assert languages.keep_known_languages(empty).count() == 0
 

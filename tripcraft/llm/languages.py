@@ -34,11 +34,12 @@ DECLARED_RIGHT, PRIOR_TEXTS = 0.9, 10.0
 UNKNOWN = "unknown"
 
 
-def _triples(data: np.ndarray) -> np.ndarray:
-    """Counter of the three bytes that begin at each place; digits and punctuation are alike."""
+def _triples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counter of the three bytes that begin at each place, and whether a letter is among them; digits and punctuation are alike."""
     data = LOWER[data].astype(np.int32)
     data[(data < ord("a")) | ((data > ord("z")) & (data < 128))] = ord(" ")
-    return (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % COUNTERS
+    letter = data != ord(" ")
+    return (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % COUNTERS, letter[:-2] | letter[1:-1] | letter[2:]
 
 
 def learn_letters(texts: DataFrame, languages: Sequence[str], sample: int = TRAINING_TEXTS) -> np.ndarray:
@@ -52,10 +53,10 @@ def learn_letters(texts: DataFrame, languages: Sequence[str], sample: int = TRAI
         for batch in batches:
             declared = batch.column("declared").to_pylist()
             for first, _, data, places in chunks(batch):
-                triples = _triples(data) if len(data) > 2 else np.zeros(0, np.int64)
+                triples, lettered = _triples(data) if len(data) > 2 else (np.zeros(0, np.int64), np.zeros(0, bool))
                 for k, (a, b) in enumerate(zip(places[:-1], places[1:], strict=True)):
                     if b - a > 2:
-                        total[languages.index(declared[first + k])] += np.bincount(triples[a : b - 2], minlength=COUNTERS)
+                        total[languages.index(declared[first + k])] += np.bincount(triples[a : b - 2][lettered[a : b - 2]], minlength=COUNTERS)
         language, triple = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(triple), pa.array(total[language, triple])], ["language", "triple", "n"])
 
@@ -81,14 +82,18 @@ def text_evidence(texts: DataFrame, letters: np.ndarray, languages: Sequence[str
         for batch in batches:
             parts = []
             for _, _, data, places in chunks(batch):
-                n = np.maximum(np.diff(places) - 2, 0)
+                n = np.zeros(len(places) - 1, np.int64)
                 out = np.zeros((len(n), len(languages) + 1), np.float64)
                 if len(data) > 2:
-                    triples = _triples(data)
+                    # Triples without a letter say nothing about the language.
+                    triples, lettered = _triples(data)
+                    start = places[:-1].clip(0, len(triples))
+                    end = np.maximum((places[1:] - 2).clip(0, len(triples)), start)
+                    before = np.append(0, np.cumsum(lettered))
+                    n = before[end] - before[start]
                     for k, row in enumerate(letters):
-                        sums = np.concatenate([[0.0], np.cumsum(row[triples], dtype=np.float64)])
-                        last = np.minimum(places[1:] - 2, len(triples)).clip(0)
-                        out[:, k] = np.where(n > 0, sums[np.maximum(last, places[:-1].clip(0, len(triples)))] - sums[places[:-1].clip(0, len(triples))], 0.0)
+                        sums = np.concatenate([[0.0], np.cumsum(np.where(lettered, row[triples], 0.0), dtype=np.float64)])
+                        out[:, k] = np.where(n > 0, sums[end] - sums[start], 0.0)
                 parts.append(out * np.minimum(1.0, MOST_EVIDENCE / np.maximum(n, 1))[:, None])
             if parts:
                 flat = np.concatenate(parts)
@@ -103,11 +108,13 @@ def identify_languages(texts: DataFrame, languages: Sequence[str] = ("en", "de",
 
     ``texts`` has text, declared (a language or null), host (or null) and any
     columns that name the row, which are returned. A text without evidence for any
-    language - null, empty, or in no known letters - is ``unknown``. Rows are
+    language - null, empty, without letters, or in no known ones - is ``unknown``. Rows are
     judged one by one, so repeated rows get the same answer.
     """
     known = F.lower(F.substring("declared", 1, 2))
     texts = texts.withColumn("declared", F.when(known.isin(*languages), known)).withColumn("text", F.col("text").cast("string"))
+    # Marks such as dashes take several bytes, as letters with accents do.
+    texts = texts.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
     letters = learn_letters(texts, languages, sample)
     evidence = stored(text_evidence(texts, letters, languages), "language-evidence")
 
