@@ -44,7 +44,7 @@ def empty(spark):
 
 def test_word_ids_equal_whole_text_encoding():
     encoder = WordIds(tokenizer_definition())
-    odd = ["It's 'step, we'll.", "a.b,c .. ...,", "İstanbul ΣΑΣ. Ärger, ŉ x́y", "a\x1cb\x1d!\x1e! c", "x<|endoftext|>. y", "日本 語。 1,234.5", " a b\u0085", "ª º ǅ. ﬁ,"]
+    odd = ["It's 'step, we'll.", "a.b,c .. ...,", "İstanbul ΣΑΣ. Ärger, ŉ x́y", "a\x1cb\x1d!\x1e! c", "x<|endoftext|>. y", "日本 語。 1,234.5", "হ\u09df, ल\u095c. İ. x", " a b\u0085", "ª º ǅ. ﬁ,"]
     for text in odd:
         assert encoder.text(text) == encoder.whole(text), text
 

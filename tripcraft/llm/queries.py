@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcraft.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, repeated_passages, similar_vectors, token_files, toxicity
+from tripcraft.llm import decontamination, harmonic_packing, languages, licenses, near_duplicates, packing, personal_data, repeated_passages, similar_vectors, token_files, toxicity, vector_codes
 from tripcraft.llm.storage import new_path
 
 
@@ -83,3 +83,16 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that stand earlier in the corpus: how much goes, and a checksum of the rest."""
     left = repeated_passages.remove_repeats(table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector as four bytes, its error, the error of all with its label, and a checksum of the codebooks."""
+    vectors = table(spark, data_dir, "embeddings")
+    books = vector_codes.learn_codebooks(vectors)
+    coded = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, books))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_sha256(books)).alias("codebooks_sha256"))
+
+
+def sequences_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens by length class; one row per piece."""
+    return harmonic_packing.pack_by_class(table(spark, data_dir, "documents"))

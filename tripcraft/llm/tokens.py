@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 from pathlib import Path
+from unicodedata import normalize
 
 #: Words a task keeps ids for; beyond that it starts afresh.
 CACHED_WORDS = 1_000_000
@@ -49,7 +50,8 @@ class WordIds(dict):
         self.letters = _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and word[:-1].isalpha():
+        # The tokenizer writes some letters as two characters, of which one is no letter, and would cut there.
+        if word[-1] in ".," and normalize("NFC", word[:-1]).lower().isalpha():
             return self[word[:-1]] + self[word[-1]]
         lower = word.lower()
         if lower.isascii() and lower.isalpha():
