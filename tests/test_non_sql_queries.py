@@ -165,7 +165,7 @@ def test_load_status(spark, sf01):
 def test_export_round_trip(spark, sf001):
     report = {r.mart: r for r in jobs.export_marts_csv(spark, sf001).collect()}
     built = jobs._all_models(TripModels(spark, sf001))
-    base = Warehouse.for_inputs(spark, sf001).path(EXPORT, "marts_csv")
+    base = Warehouse.for_inputs(spark, sf001).folder(EXPORT, "marts_csv")
     for name in ("mart_hourly_demand", "mart_revenue_efficiency", "mart_route_analysis", "mart_zone_kpis"):
         mart = built[name]
         back = read_exported_csv(spark, os.path.join(base, name), mart.schema)

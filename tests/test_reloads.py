@@ -64,6 +64,33 @@ def test_failed_rewrite_leaves_the_table_as_it_was(spark, warehouse):
     assert warehouse.read(CORE, "numbers").count() == 5
 
 
+def test_a_stop_before_the_switch_leaves_the_old_table(spark, warehouse, monkeypatch):
+    warehouse.write(spark.range(5), CORE, "numbers")
+
+    def stop(*args):
+        raise KeyboardInterrupt("made to stop")
+
+    monkeypatch.setattr(warehouse, "_make_current", stop)
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.write(spark.range(9), CORE, "numbers")
+    again = Warehouse(spark, warehouse.root)
+    assert again.read(CORE, "numbers").count() == 5
+    assert again.write(spark.range(7), CORE, "numbers").count() == again.read(CORE, "numbers").count() == 7
+
+
+def test_many_rewrites_keep_one_earlier_version(spark, warehouse):
+    for n in range(1, 11):
+        stored = Warehouse(spark, warehouse.root).write(spark.range(n), CORE, "numbers")
+        assert stored.count() == n
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{warehouse.folder(CORE, 'numbers')}/{{first,second}}")
+    assert rows.count() == 9 + 10
+
+
+def test_a_table_can_be_rewritten_from_itself(spark, warehouse):
+    warehouse.write(spark.range(5), CORE, "numbers")
+    assert warehouse.write(warehouse.read(CORE, "numbers").filter("id > 2"), CORE, "numbers").count() == 2
+
+
 def test_partitioned_table_without_rows(spark, warehouse):
     stored = warehouse.write(spark.range(0).withColumn("day", F.current_date()), CORE, "days", partition_by=("day",))
     assert stored.columns == ["id", "day"]

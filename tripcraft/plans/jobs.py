@@ -191,7 +191,7 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four marts and write each as a CSV folder under the warehouse export area."""
     m, w = _models(spark, data_dir), _warehouse(spark, data_dir)
     built = {k: v for k, v in _all_models(m).items() if k.startswith("mart_")}
-    return write_marts_csv(spark, built, w.path(EXPORT, "marts_csv"))
+    return write_marts_csv(spark, built, w.folder(EXPORT, "marts_csv"))
 
 
 # Analyses ------------------------------------------------------------------

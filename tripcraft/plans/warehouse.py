@@ -3,15 +3,17 @@
 Tables live under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (read from the session), one warehouse per input
 folder. Writes replace a table in full, or replace only the partitions they
-carry (dynamic partition overwrite), so a rerun never appends duplicates. A full
-rewrite goes to a folder of its own and takes the table's place when it is
-complete, so a failed one leaves the previous version as it was.
+carry (dynamic partition overwrite), so a rerun never appends duplicates.
+
+A table has two version folders. A full rewrite overwrites the one that is not in
+use and, once complete, adds a small marker file that makes it the current one. So
+readers find a whole table at any time, a rewrite that fails or stops halfway changes nothing,
+and no more than one earlier version is stored, however often a table is rewritten.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,10 @@ RAW, STAGING, CORE, MART, QUALITY, EXPORT, STATE, STREAM = "raw", "staging", "co
 # Upper bound on rows per written file, so one skewed date cannot produce a giant file.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+# A table's version folders, and the one with the files that tell which is current.
+VERSIONS = ("first", "second")
+MARKERS = "current"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
@@ -37,7 +43,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written: set[str] = set()
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -45,14 +50,33 @@ class Warehouse:
         tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{shared_dir(spark)}/tripcraft-warehouse/{tag}")
 
-    def path(self, layer: str, name: str) -> str:
+    def _open(self, path: str):
+        """The file system of ``path``, and the path as it takes it."""
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def folder(self, layer: str, name: str) -> str:
+        """The folder that holds a table's versions."""
         return f"{self.root}/{layer}/{name}"
 
+    def _current(self, layer: str, name: str) -> tuple[int, str | None]:
+        """Number and version folder of a table's last complete rewrite; (0, None) if it has none."""
+        fs, markers = self._open(f"{self.folder(layer, name)}/{MARKERS}")
+        if not fs.exists(markers):
+            return 0, None
+        found = [status.getPath().getName().partition("-") for status in fs.listStatus(markers)]
+        return max(((int(number), version) for number, _, version in found if number.isdigit()), default=(0, None))
+
+    def path(self, layer: str, name: str) -> str:
+        """Where a table's current version is stored."""
+        return f"{self.folder(layer, name)}/{self._current(layer, name)[1] or VERSIONS[0]}"
+
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))
+        return self._current(layer, name)[1] is not None
+
+    def _make_current(self, layer: str, name: str, number: int, version: str) -> None:
+        fs, marker = self._open(f"{self.folder(layer, name)}/{MARKERS}/{number:09d}-{version}")
+        fs.create(marker, False).close()
 
     def partition_values(self, layer: str, name: str, parent: str = "") -> list[str]:
         """Names of the partition folders directly under ``parent`` of a table (metadata only).
@@ -60,10 +84,7 @@ class Warehouse:
         ``parent`` is a partition sub-path such as ``load_month=2025-02``; the
         result lists child folders such as ``pickup_date=2025-02-01``.
         """
-        jvm = self.spark.sparkContext._jvm
-        base = self.path(layer, name) + (f"/{parent}" if parent else "")
-        jpath = jvm.org.apache.hadoop.fs.Path(base)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, jpath = self._open(self.path(layer, name) + (f"/{parent}" if parent else ""))
         if not fs.exists(jpath):
             return []
         names = []
@@ -94,34 +115,21 @@ class Warehouse:
         across several tasks, so files come out near the advisory size instead of
         one small file per input task and partition.
         """
+        number, current = self._current(layer, name)
         writer_df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by) if partition_by else df
         writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-            writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
-        if replace_partitions:
-            writer.parquet(self.path(layer, name))
+            writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions and current else "static")
+        if replace_partitions and current:
+            path = f"{self.folder(layer, name)}/{current}"
+            writer.parquet(path)
         else:
-            complete = f"{self.path(layer, name)}.new-{uuid.uuid4().hex}"
-            writer.parquet(complete)
-            self._replace(self.path(layer, name), complete)
+            version = VERSIONS[1] if current == VERSIONS[0] else VERSIONS[0]
+            path = f"{self.folder(layer, name)}/{version}"
+            writer.parquet(path)
+            self._make_current(layer, name, number + 1, version)
         if not read_back:
             return None
         # The schema is given, as a table without rows has no file to take it from.
-        return self.spark.read.schema(df.schema).parquet(self.path(layer, name)).select(*df.columns)
-
-    def _replace(self, path: str, complete: str) -> None:
-        """Put a complete table in place of the one at ``path``.
-
-        A previous version that this warehouse object wrote is deleted; an older one
-        stays beside the table, with ``.previous`` in its name.
-        """
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        fs = folder(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        previous = f"{path}.previous-{uuid.uuid4().hex}"
-        replaced = fs.exists(folder(path)) and fs.rename(folder(path), folder(previous))
-        if not fs.rename(folder(complete), folder(path)):
-            raise RuntimeError(f"{complete} could not take the place of {path}")
-        if replaced and path in self._written:
-            fs.delete(folder(previous), True)
-        self._written.add(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
