@@ -19,9 +19,9 @@ def cents(x: Column) -> Column:
 
     For a two-decimal value ``x * 100`` lies within 1e-9 of an integer, so the
     nearest integer (``rint``, a plain machine instruction) is exact; it avoids
-    the decimal object that ``round`` allocates per value.
+    the decimal object that ``round`` allocates per value. NaN gives null.
     """
-    return F.rint(x * 100).cast("long")
+    return F.rint(x * 100).try_cast("long")
 
 
 def round_amount(x: Column, places: int = 2) -> Column:

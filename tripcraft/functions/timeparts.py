@@ -30,3 +30,18 @@ def week_of_year(d: Column) -> Column:
 def weekend_flag(day_of_week: Column) -> Column:
     """True on Sunday (1) and Saturday (7); false, never null, otherwise."""
     return F.coalesce(day_of_week.isin(1, 7), F.lit(False))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970 to a time-zone free timestamp, as clocks show it."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    since = (c - F.expr("timestamp_ntz'1970-01-01 00:00:00'")).cast("decimal(20,6)")
+    return (since * 1_000_000).cast("long")
+
+
+def from_wall_clock_hours(hours: str) -> Column:
+    """The time-zone free timestamp so many hours after 1970 began."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, cast({hours} as int))")

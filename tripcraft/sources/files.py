@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +42,8 @@ def cast_trip_columns(df: DataFrame) -> DataFrame:
     """The twenty trip columns in trip-table order with the trip types.
 
     Integer codes stored as doubles are rounded before the cast (a cast alone
-    would truncate); NaN amounts become null, so no comparison treats NaN as
-    a large number.
+    would truncate), and NaN, which stands for a missing code there, becomes null.
+    Amounts keep their values.
     """
     out = []
     for name in REQUIRED_TRIP_COLUMNS:
@@ -57,16 +58,15 @@ def cast_trip_columns(df: DataFrame) -> DataFrame:
         elif name == "store_and_fwd_flag":
             out.append(c.cast("string").alias(name))
         else:
-            d = c.cast("double")
-            out.append(F.when(~F.isnan(d), d).alias(name))
+            out.append(c.cast("double").alias(name))
     return df.select(*out)
 
 
-def read_trip_months(spark: SparkSession, root: str, year: int, months: Iterable[int]) -> tuple[DataFrame | None, dict[int, str]]:
+def read_trip_months(spark: SparkSession, root: str, year: int, months: Iterable[int]) -> tuple[DataFrame, dict[int, str]]:
     """Read the chosen months' files under ``root``, each validated and cast, as one DataFrame.
 
-    Returns the union of the valid months (None if none) and, per month, the
-    error that made it skip (missing file or columns).
+    Returns the union of the valid months (without rows if there are none) and, per month, why it
+    was skipped: no file, or missing columns. Any other read error is raised.
     """
     frames, errors = [], {}
     for month in months:
@@ -74,14 +74,18 @@ def read_trip_months(spark: SparkSession, root: str, year: int, months: Iterable
         try:
             df = spark.read.parquet(path)
             validate_schema(df, label=trip_file_name(year, month))
-        except Exception as exc:
-            errors[int(month)] = str(exc).splitlines()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            errors[int(month)] = f"no file {trip_file_name(year, month)}"
+            continue
+        except ValueError as missing:
+            errors[int(month)] = str(missing)
             continue
         frames.append(cast_trip_columns(df).withColumn("source_month", F.lit(f"{year}-{month:02d}")))
-    if not frames:
-        return None, errors
-    union = frames[0]
-    for frame in frames[1:]:
+    nothing = spark.createDataFrame([], ", ".join(f"{name} string" for name in REQUIRED_TRIP_COLUMNS))
+    union = cast_trip_columns(nothing).withColumn("source_month", F.lit(""))
+    for frame in frames:
         union = union.unionByName(frame)
     return union, errors
 
@@ -99,13 +103,13 @@ ZONE_CSV_SCHEMA = T.StructType(
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """The published zone CSV (with a header) as the raw zone table; ``N/A`` and empty text become null.
 
-    Blanks inside values are kept as given.
+    Blanks and line breaks inside values are kept as given. A header with other names or an id
+    that is no number is an error.
     """
     df = (
         spark.read.schema(ZONE_CSV_SCHEMA)
-        .option("header", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(header="true", enforceSchema="false", mode="FAILFAST", multiLine="true", escape='"')
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )
     return df.select(
