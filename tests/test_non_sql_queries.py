@@ -75,11 +75,11 @@ def test_fare_distribution_ranks(spark, folder):
     [row] = profiling.fare_distribution(raw).collect()
     fares = [r.fare_amount for r in raw.select("fare_amount").collect() if r.fare_amount is not None]
     for name, p in profiling.FARE_PERCENTILES:
-        assert _rank_ok(fares, getattr(row, name), p), name
+        assert _rank_ok(fares, getattr(row, name), p / 100), name
     [exact] = profiling.fare_distribution(raw, exact=True).collect()
     ordered = sorted(fares)
     for name, p in profiling.FARE_PERCENTILES:
-        assert getattr(exact, name) == ordered[max(1, math.ceil(p * len(ordered) - 1e-9)) - 1], name
+        assert getattr(exact, name) == ordered[max(1, -(-p * len(ordered) // 100)) - 1], name
 
 
 def test_distance_distribution_ranks(spark, sf01):
@@ -87,7 +87,7 @@ def test_distance_distribution_ranks(spark, sf01):
     [row] = profiling.distance_distribution(raw).collect()
     dists = [r.trip_distance for r in raw.select("trip_distance").collect() if r.trip_distance is not None]
     for name, p in profiling.DISTANCE_PERCENTILES:
-        assert _rank_ok(dists, getattr(row, name), p), name
+        assert _rank_ok(dists, getattr(row, name), p / 100), name
     assert row.over_100_miles == sum(1 for d in dists if d > 100)
 
 

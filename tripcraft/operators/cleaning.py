@@ -64,7 +64,9 @@ def rule_distance_cap(cap: float) -> Column:
 
 
 def rule_total_covers_fare() -> Column:
-    return F.col("total_amount") >= F.col("fare_amount")
+    total = F.col("total_amount")
+    # NaN, a missing amount, compares as larger than any fare.
+    return (total >= F.col("fare_amount")) & ~F.isnan(total)
 
 
 def rule_revenue_per_mile(cap: float, min_miles: float) -> Column:
@@ -124,11 +126,14 @@ def failed_rule_names(rules: tuple[int, ...] = ALL_RULES, config: PipelineConfig
 
 
 def standardize_trips(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rename to snake case, type, round money and distance to cents, add time parts and flags."""
+    """Rename to snake case, type, round money and distance to cents, add time parts and flags.
+
+    Amounts that are NaN are missing, so they become null.
+    """
     pickup = F.col("tpep_pickup_datetime")
     dropoff = F.col("tpep_dropoff_datetime")
     dow = F.dayofweek(pickup).cast("long")
-    money = {staged: round_amount(F.col(raw_name)).alias(staged) for raw_name, staged in MONEY_COLUMNS}
+    money = {staged: F.nanvl(round_amount(F.col(raw_name)), F.lit(None)).alias(staged) for raw_name, staged in MONEY_COLUMNS}
     return raw.select(
         F.col("VendorID").cast("long").alias("vendor_id"),
         pickup.alias("pickup_datetime"),

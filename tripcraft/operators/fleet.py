@@ -90,15 +90,16 @@ def earnings_by_start_zone(fact: DataFrame, next_trips: int = 10) -> DataFrame:
 
     In each zone it makes one of the trips picked up there, all equally likely, and goes on
     from where that ended; where nothing is picked up it stops. The trips are
-    read once, for totals per pair of zones; every further trip is a join with those.
+    read once, for totals per pair of zones, which are stored; every further trip is a join with those.
     """
     routes = (
         fact.filter(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
         .groupBy("pickup_location_id", "dropoff_location_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("total_amount"))).alias("revenue"), F.sum(cents(F.col("trip_duration_minutes"))).alias("minutes"), F.count(cents(F.col("total_amount"))).alias("paid"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("total_amount"))).alias("revenue"), F.sum(cents(F.col("trip_duration_minutes"))).alias("minutes"))
+        .checkpoint()
     )
     zones = routes.groupBy("pickup_location_id").agg(
-        F.sum("n").alias("trips"), (cents_to_amount(F.sum("revenue")) / F.sum("paid")).alias("first_revenue"), (cents_to_amount(F.sum("minutes")) / F.sum("n")).alias("first_minutes")
+        F.sum("n").alias("trips"), (cents_to_amount(F.sum("revenue")) / F.sum("n")).alias("first_revenue"), (cents_to_amount(F.sum("minutes")) / F.sum("n")).alias("first_minutes")
     )
     expected = zones.select("pickup_location_id", F.col("first_revenue").alias("revenue"), F.col("first_minutes").alias("minutes"))
     for _ in range(next_trips - 1):

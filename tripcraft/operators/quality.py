@@ -292,3 +292,20 @@ def data_test_report(models: dict[str, DataFrame], config: PipelineConfig = DEFA
     fact_part = _fact_test_counts(models["fact_trips"], config)
     report = reduce(DataFrame.unionByName, [not_null, fact_part, *unique_parts, *accepted_parts])
     return report.withColumn("failures", F.col("failures").cast("long")).withColumn("passed", F.col("failures") == 0)
+
+
+def check_foreign_keys(fact: DataFrame, zones: DataFrame, dates: DataFrame) -> DataFrame:
+    """Zone ids and dates of the fact without a row in their dimension, with the trips and revenue concerned.
+
+    Trips are summed per key first, in one pass, so only distinct keys meet the dimensions.
+    """
+    columns = {"pickup_location_id": (zones, "location_id"), "dropoff_location_id": (zones, "location_id"), "pickup_date": (dates, "date_id")}
+    keys = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns))
+    used = (
+        fact.select("total_amount", F.explode(keys).alias("k"))
+        .filter(F.col("k.value").isNotNull())
+        .groupBy("k.column_name", "k.value")
+        .agg(F.count(F.lit(1)).alias("trips"), (F.coalesce(F.sum(cents(F.col("total_amount"))), F.lit(0)) / 100).alias("revenue"))
+    )
+    known = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("column_name"), F.col(key).cast("string").alias("value")) for name, (df, key) in columns.items()])
+    return used.join(known, ["column_name", "value"], "left_anti")

@@ -470,11 +470,59 @@ UNION ALL SELECT 'raw_vs_clean', CAST(stg_n + rej_n AS BIGINT), CAST(raw_n AS BI
 TOP_PICKUP_ZONES_NAMED_SQL = MODELS_CTE + f"""
 SELECT r.PULocationID AS zone_id, z.Zone AS zone_name, z.Borough AS borough, CAST(count(*) AS BIGINT) AS total_trips,
   {_mean2('r.fare_amount')} AS avg_fare, {_mean2('r.trip_distance')} AS avg_distance
-FROM raw r LEFT JOIN raw_zones z ON z.LocationID = r.PULocationID
+FROM raw r LEFT JOIN (SELECT DISTINCT LocationID, Zone, Borough FROM raw_zones) z ON z.LocationID = r.PULocationID
 WHERE r.fare_amount > 0 AND r.trip_distance > 0
 GROUP BY 1, 2, 3 ORDER BY total_trips DESC, zone_id ASC NULLS LAST, zone_name ASC NULLS LAST, borough ASC NULLS LAST LIMIT 15"""
 
 
+# Trips under way after each instant, from one running sum over all pickups, dropoffs and full hours.
+FLEET_IN_USE_BY_HOUR_SQL = MODELS_CTE + f""",
+spent AS (SELECT unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h,
+  pickup_datetime AS s, dropoff_datetime AS e FROM fact),
+hours AS (SELECT h, sum(epoch_us(least(e, h + INTERVAL 1 HOUR)) - epoch_us(greatest(s, h))) AS us FROM spent GROUP BY h),
+events AS (SELECT pickup_datetime AS ts, 1 AS n FROM fact UNION ALL SELECT dropoff_datetime, -1 FROM fact UNION ALL SELECT h, 0 FROM hours),
+running AS (SELECT ts, sum(sum(n)) OVER (ORDER BY ts) AS busy FROM events GROUP BY ts),
+peaks AS (SELECT date_trunc('hour', ts) AS h, max(busy) AS peak FROM running GROUP BY 1)
+SELECT CAST(h AS TIMESTAMP) AS hour_start, CAST(peak AS BIGINT) AS peak_trips, {_rr("us", "60000000", 2)} AS occupied_minutes FROM hours JOIN peaks USING (h)"""
+
+_ENDS = """,
+ends AS (SELECT pickup_location_id AS location_id, pickup_datetime AS ts, 1 AS p, 0 AS d FROM fact
+  UNION ALL SELECT dropoff_location_id, dropoff_datetime, 0, 1 FROM fact)
+"""
+
+ZONE_FLEET_BALANCE_SQL = MODELS_CTE + _ENDS + """
+SELECT location_id, CAST(hour(ts) AS BIGINT) AS hour, CASE WHEN dayofweek(ts) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+  CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs, CAST(sum(d) - sum(p) AS BIGINT) AS net_arrivals
+FROM ends WHERE location_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+OPENING_FLEET_BY_ZONE_SQL = MODELS_CTE + _ENDS + """,
+instants AS (SELECT location_id, CAST(ts AS DATE) AS service_date, ts, sum(p) AS p, sum(d) AS d FROM ends WHERE location_id IS NOT NULL GROUP BY 1, 2, 3),
+running AS (SELECT *, sum(p - d) OVER (PARTITION BY location_id, service_date ORDER BY ts) AS short FROM instants)
+SELECT location_id, service_date, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs, CAST(greatest(max(short), 0) AS BIGINT) AS taxis_needed
+FROM running GROUP BY 1, 2 HAVING sum(p) > 0"""
+
+COMPARE_REDELIVERED_MONTHS_SQL = (
+    "WITH files AS (SELECT DISTINCT file_id, file_month, landed_at, column_names FROM landed_files), pairs AS (SELECT * FROM (SELECT file_month, file_id,"
+    " lag(file_id) OVER w AS previous_file_id, column_names AS a, lag(column_names) OVER w AS b FROM files WINDOW w AS (PARTITION BY file_month ORDER BY landed_at, file_id))"
+    " WHERE previous_file_id IS NOT NULL), kinds AS (SELECT p.file_id, "
+    + ", ".join(f"CASE WHEN list_contains(a, '{c}') AND list_contains(b, '{c}') THEN {c} END AS c{k}" for k, c in enumerate(REQUIRED_TRIP_COLUMNS))
+    + ", count(*) FILTER (WHERE t.file_id = p.file_id) AS n, count(*) FILTER (WHERE t.file_id <> p.file_id) AS m,"
+    + f" sum(coalesce({_c('total_amount')}, 0) * CASE WHEN t.file_id = p.file_id THEN 1 ELSE -1 END) AS change"
+    + " FROM pairs p JOIN trip_records t ON t.file_id IN (p.file_id, p.previous_file_id) GROUP BY ALL)"
+    + """
+SELECT p.file_month, p.file_id, p.previous_file_id, CAST(coalesce(sum(m), 0) AS BIGINT) AS previous_rows, CAST(coalesce(sum(n), 0) AS BIGINT) AS new_rows,
+  CAST(coalesce(sum(least(m, n)), 0) AS BIGINT) AS unchanged_rows, CAST(coalesce(sum(m - least(m, n)), 0) AS BIGINT) AS removed_rows,
+  CAST(coalesce(sum(n - least(m, n)), 0) AS BIGINT) AS added_rows, coalesce(sum(change), 0) / 100 AS revenue_change
+FROM pairs p LEFT JOIN kinds USING (file_id) GROUP BY 1, 2, 3"""
+)
+
+CHECK_FOREIGN_KEYS_SQL = MODELS_CTE + " UNION ALL ".join(
+    f"SELECT '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS trips, sum({_c('total_amount')}) / 100 AS revenue"
+    f" FROM fact WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {dimension}) GROUP BY 2"
+    for column, key, dimension in (("pickup_location_id", "location_id", "dim_zone"), ("dropoff_location_id", "location_id", "dim_zone"), ("pickup_date", "date_id", "dim_date"))
+)
+
+
 # Query name -> DuckDB SQL of its result.
 ORACLE_SQL: dict[str, str] = {
     "validate_landed_files": VALIDATE_LANDED_FILES_SQL,
@@ -528,4 +576,9 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_rejected_trips": QUARANTINE_REJECTED_TRIPS_SQL,
     "check_layer_reconciliation": CHECK_LAYER_RECONCILIATION_SQL,
     "top_pickup_zones_named": TOP_PICKUP_ZONES_NAMED_SQL,
+    "fleet_in_use_by_hour": FLEET_IN_USE_BY_HOUR_SQL,
+    "zone_fleet_balance": ZONE_FLEET_BALANCE_SQL,
+    "opening_fleet_by_zone": OPENING_FLEET_BY_ZONE_SQL,
+    "compare_redelivered_months": COMPARE_REDELIVERED_MONTHS_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
 }

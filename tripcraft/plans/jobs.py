@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.config import DEFAULT_CONFIG
-from tripcraft.operators import analysis, cleaning, dimensions, graph, marts, profiling, quality, raw_reports, regression
+from tripcraft.operators import analysis, cleaning, deliveries, dimensions, fleet, graph, marts, profile_report, profiling, quality, raw_reports, regression
 from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.export import export_marts_csv as write_marts_csv
 from tripcraft.plans.models import TripModels
@@ -90,6 +90,12 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_reports.duplicate_trip_report(_models(spark, data_dir).trip_records)
 
 
+def compare_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file that replaces an earlier one of its month: trips kept, dropped and added, and the change in revenue."""
+    m = _models(spark, data_dir)
+    return deliveries.compare_redelivered_months(m.trip_records, m.manifest)
+
+
 # Staging and core ----------------------------------------------------------
 
 def stage_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,8 +300,33 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fare_linear_model(_models(spark, data_dir).fact_trips)
 
 
+def fleet_in_use_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most taxis under way at once, and minutes driven, in every hour."""
+    return fleet.fleet_in_use_by_hour(_models(spark, data_dir).fact_trips)
+
+
+def zone_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis leaving and arriving per zone, hour and day type."""
+    return fleet.zone_fleet_balance(_models(spark, data_dir).fact_trips)
+
+
+def opening_fleet_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis that must stand in each zone at midnight to serve every pickup of the day."""
+    return fleet.opening_fleet_by_zone(_models(spark, data_dir).fact_trips)
+
+
+def earnings_by_start_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a taxi can expect to earn over its next ten trips from each zone."""
+    return fleet.earnings_by_start_zone(_models(spark, data_dir).fact_trips)
+
+
 # Profiling -------------------------------------------------------------------
 
+def run_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All profiles of the raw trips as one ordered report, from one pass over them."""
+    return profile_report.run_profiling(_models(spark, data_dir).raw_trips)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the key raw columns and the row count, in one row."""
     return profiling.null_profile(_models(spark, data_dir).raw_trips)
@@ -374,6 +405,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_accepted_values_all(_all_models(_models(spark, data_dir)))
 
 
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids and dates of the fact that their dimension lacks."""
+    m = _models(spark, data_dir)
+    return quality.check_foreign_keys(m.fact_trips, m.dim_zone, m.dim_date)
+
+
 def check_no_negative_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact trips with a negative duration (no rows: pass)."""
     return quality.check_no_negative_duration(_models(spark, data_dir).fact_trips)
