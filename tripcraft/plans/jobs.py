@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.config import DEFAULT_CONFIG
-from tripcraft.operators import analysis, cleaning, deliveries, dimensions, fleet, graph, marts, profile_report, profiling, quality, raw_reports, regression
+from tripcraft.operators import analysis, cleaning, deliveries, demand_forecast, dimensions, duration_model, fleet, graph, marts, profile_report, profiling, quality, raw_reports, regression, tip_model
 from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.export import export_marts_csv as write_marts_csv
 from tripcraft.plans.models import TripModels
 from tripcraft.plans.warehouse import CORE, EXPORT, MART, QUALITY, STAGING, Warehouse
-from tripcraft.sources import landed
+from tripcraft.sources import landed, tables
 
 
 def _models(spark: SparkSession, data_dir: str) -> TripModels:
@@ -320,6 +320,23 @@ def earnings_by_start_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.earnings_by_start_zone(_models(spark, data_dir).fact_trips)
 
 
+# Predictions -----------------------------------------------------------------
+
+def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each card payment is tipped, learnt from zone, hour, weekday and trip length."""
+    return tip_model.tip_propensity(tables.read_input(spark, data_dir, tables.CARD_PAYMENTS))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips to expect in each pickup zone and hour of the week after the last day with trips."""
+    return demand_forecast.zone_hour_demand_forecast(_models(spark, data_dir).fact_trips)
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip's expected duration, from its zones, hour and day type, and whether its own is implausible."""
+    return duration_model.trip_duration_model(_models(spark, data_dir).fact_trips)
+
+
 # Profiling -------------------------------------------------------------------
 
 def run_profiling(spark: SparkSession, data_dir: str) -> DataFrame:

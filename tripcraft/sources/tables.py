@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TRIP_RECORDS = "trip_records"
 LANDED_FILES = "landed_files"
 ZONE_LOOKUP = "zone_lookup"
+CARD_PAYMENTS = "card_payments"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
