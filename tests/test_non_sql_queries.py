@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripcraft.operators import analysis, graph, profiling, regression
-from tripcraft.plans import jobs
+from tripcraft.operators import analysis, graph, marts, profiling, quality, regression
+from tripcraft.plans import jobs, refresh
 from tripcraft.plans.export import read_exported_csv
 from tripcraft.plans.models import TripModels
-from tripcraft.plans.warehouse import EXPORT, Warehouse
+from tripcraft.plans.warehouse import CORE, EXPORT, MART, Warehouse
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -164,7 +164,13 @@ def test_load_status(spark, sf01):
 
 def test_export_round_trip(spark, sf001):
     report = {r.mart: r for r in jobs.export_marts_csv(spark, sf001).collect()}
-    built = jobs._all_models(TripModels(spark, sf001))
+    m = TripModels(spark, sf001)
+    built = {
+        "mart_hourly_demand": marts.mart_hourly_demand(m.fact_trips, m.dim_date, m.dim_zone),
+        "mart_revenue_efficiency": marts.mart_revenue_efficiency(m.fact_trips, m.dim_date, m.dim_zone),
+        "mart_route_analysis": marts.mart_route_analysis(m.fact_trips, m.dim_zone),
+        "mart_zone_kpis": marts.mart_zone_kpis(m.fact_trips, m.dim_zone),
+    }
     base = Warehouse.for_inputs(spark, sf001).folder(EXPORT, "marts_csv")
     for name in ("mart_hourly_demand", "mart_revenue_efficiency", "mart_route_analysis", "mart_zone_kpis"):
         mart = built[name]
@@ -185,6 +191,30 @@ def test_data_test_report_has_55_tests(spark, sf001):
     assert failing <= {("stg_zones", "accepted_values", "borough"), ("fact_trips", "not_null", "pickup_location_id"), ("fact_trips", "not_null", "dropoff_location_id"), ("stg_trips", "not_null", "pickup_location_id")}
 
 
+def test_damage_in_stored_tables_is_found(spark, sf001):
+    """The stored fact loses a trip's zone and gets a trip twice; a mart repeats its rows."""
+    models = TripModels(spark, sf001)
+    warehouse = Warehouse(spark, f"{Warehouse.for_inputs(spark, sf001).root}/damage-test")
+    refresh.bring_up_to_date(models, warehouse)
+
+    def failures():
+        return {(r["model"], r["test"], r["column_name"]): r["failures"] for r in quality.data_test_report(refresh.stored_models(warehouse)).collect() if r["failures"]}
+
+    before = failures()
+    trips = warehouse.read(CORE, "fact_trips")
+    one = trips.filter("dropoff_location_id is not null").limit(1)
+    warehouse.write(trips.unionAll(one.withColumn("dropoff_location_id", F.lit(None).cast("long")).withColumn("trip_duration_minutes", F.lit(-1.0))), CORE, "fact_trips", ("pickup_date",))
+    kpis = warehouse.read(MART, "mart_zone_kpis")
+    warehouse.write(kpis.unionAll(kpis), MART, "mart_zone_kpis")
+    after = failures()
+    key = ("fact_trips", "not_null", "dropoff_location_id")
+    assert after[key] == before.get(key, 0) + 1 and after["fact_trips", "assert_no_negative_duration", None] == 1
+    assert after["mart_zone_kpis", "unique", "zone_id"] == kpis.filter("zone_id is not null").count()
+    # The same landed files change nothing: the damage stays until a build.
+    refresh.bring_up_to_date(models, warehouse)
+    assert failures() == after
+
+
 def test_refresh_all_layers_rows(spark, sf001):
     rows = {r.model: (r.layer, r.rows) for r in jobs.refresh_all_layers(spark, sf001).collect()}
     assert list(rows) == ["stg_trips", "stg_zones", "dim_zone", "dim_date", "fact_trips", "mart_hourly_demand", "mart_revenue_efficiency", "mart_route_analysis", "mart_zone_kpis"]

@@ -3,9 +3,8 @@
 Marts group on ids first and attach zone labels afterwards through a
 broadcast of the (small, one-row-per-id) zone dimension, so the big side never
 shuffles for a join. Means are exact (see ``aggregates``). The global
-quantities (share of all trips, maxima and mean over zones) are windows over
-already-aggregated rows, whose count is bounded by the key domain
-(hours x weekdays x months x zones, or zones), not by the trip count.
+maxima and means over zones are windows over rows that are one per zone; the
+share of all trips divides by a total that is joined to every group.
 """
 
 from __future__ import annotations
@@ -61,8 +60,9 @@ def mart_hourly_demand(fact: DataFrame, dates: DataFrame, zones: DataFrame) -> D
         )
     )
     labels = _pickup_labels(zones, zone_name="pickup_zone", borough="pickup_borough")
-    all_trips = F.sum("total_trips").over(_all_rows())
-    return grouped.join(labels, "pickup_location_id", "left").select(
+    # One row with the total joins every group, so that the groups stay where they are.
+    total = fact.agg(trip_count("all_trips"))
+    return grouped.join(labels, "pickup_location_id", "left").crossJoin(F.broadcast(total)).select(
         "pickup_hour",
         "pickup_day_of_week",
         "day_name",
@@ -78,7 +78,7 @@ def mart_hourly_demand(fact: DataFrame, dates: DataFrame, zones: DataFrame) -> D
         mean_r2("rph").alias("avg_revenue_per_hour"),
         mean_r2("dist").alias("avg_distance_miles"),
         mean_r2("dur").alias("avg_duration_minutes"),
-        pct_r(F.col("total_trips"), all_trips, 4).alias("demand_pct_of_total"),
+        pct_r(F.col("total_trips"), F.col("all_trips"), 4).alias("demand_pct_of_total"),
     )
 
 
@@ -260,7 +260,8 @@ def mart_zone_kpis(fact: DataFrame, zones: DataFrame, config: PipelineConfig = D
     return (
         stats.select(
             "*",
-            round_amount(fleet, 1).alias("fleet_priority_score"),
+            # Rounding to nine places first takes back what the sum of doubles is off, so that exact halves round up.
+            round_amount(round_amount(fleet, 9), 1).alias("fleet_priority_score"),
             round_ratio(F.col("total_trips") * zones_with_trips, all_trips, 2).alias("zone_utilization_proxy"),
         )
         .join(labels, "pickup_location_id", "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcraft.sources.trips import RAW_TRIP_COLUMNS
@@ -35,15 +35,25 @@ def late_row_report(raw: DataFrame, file_months: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(names: tuple[str, ...]) -> list[Column]:
+    """128 bits that tell rows apart by all their columns; null equals null and nothing else.
+
+    Even among 10^12 different rows, two with the same bits are not to be expected (about 1 in 10^15).
+    """
+    # Hashes pass over nulls, so the places of the nulls are hashed too.
+    nulls = F.concat(*(F.when(F.col(name).isNull(), "1").otherwise("0") for name in names))
+    return [F.xxhash64(F.lit(seed), nulls, *names).alias(f"fingerprint_{seed}") for seed in (1, 2)]
+
+
 def duplicate_trip_report(trip_records: DataFrame) -> DataFrame:
     """Per landed file with exact repeated rows: rows, distinct rows, extra copies, largest group.
 
-    Rows are grouped on all columns (null equals null); the per-row-group
-    counts are then rolled up per file. Both steps aggregate partially before
-    shuffling, so a hot file or a much repeated row does not land whole on
-    one task.
+    Only each row's file and fingerprint are shuffled, not its columns. Both counts
+    aggregate partially first, so a hot file or a much repeated row does not land
+    whole on one task.
     """
-    groups = trip_records.groupBy(*RAW_TRIP_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    fingerprint = row_fingerprint(RAW_TRIP_COLUMNS)
+    groups = trip_records.select("file_id", *fingerprint).groupBy("file_id", "fingerprint_1", "fingerprint_2").agg(F.count(F.lit(1)).alias("copies"))
     return (
         groups.groupBy("file_id")
         .agg(

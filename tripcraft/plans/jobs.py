@@ -28,18 +28,11 @@ def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.for_inputs(spark, data_dir)
 
 
-def _all_models(m: TripModels) -> dict[str, DataFrame]:
-    return {
-        "stg_zones": m.stg_zones,
-        "stg_trips": m.stg_trips,
-        "dim_zone": m.dim_zone,
-        "dim_date": m.dim_date,
-        "fact_trips": m.fact_trips,
-        "mart_hourly_demand": marts.mart_hourly_demand(m.fact_trips, m.dim_date, m.dim_zone),
-        "mart_zone_kpis": marts.mart_zone_kpis(m.fact_trips, m.dim_zone, m.config),
-        "mart_revenue_efficiency": marts.mart_revenue_efficiency(m.fact_trips, m.dim_date, m.dim_zone),
-        "mart_route_analysis": marts.mart_route_analysis(m.fact_trips, m.dim_zone, m.config),
-    }
+def _stored_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All models as stored, after building those that the landed tables have outdated."""
+    m, w = _models(spark, data_dir), _warehouse(spark, data_dir)
+    refresh.bring_up_to_date(m, w)
+    return refresh.stored_models(w, m.config)
 
 
 # Ingestion -----------------------------------------------------------------
@@ -194,10 +187,9 @@ def peak_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the four marts and write each as a CSV folder under the warehouse export area."""
-    m, w = _models(spark, data_dir), _warehouse(spark, data_dir)
-    built = {k: v for k, v in _all_models(m).items() if k.startswith("mart_")}
-    return write_marts_csv(spark, built, w.folder(EXPORT, "marts_csv"))
+    """Write each of the four stored marts as a CSV folder under the warehouse export area."""
+    stored = {k: v for k, v in _stored_models(spark, data_dir).items() if k.startswith("mart_")}
+    return write_marts_csv(spark, stored, _warehouse(spark, data_dir).folder(EXPORT, "marts_csv"))
 
 
 # Analyses ------------------------------------------------------------------
@@ -409,17 +401,17 @@ def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the 44 columns the data tests require to be filled."""
-    return quality.check_not_null_columns(_all_models(_models(spark, data_dir)))
+    return quality.check_not_null_columns(_stored_models(spark, data_dir))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated key values in the four models whose key must be unique."""
-    return quality.check_unique_keys(_all_models(_models(spark, data_dir)))
+    return quality.check_unique_keys(_stored_models(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the accepted lists for borough, day type and quarter."""
-    return quality.check_accepted_values_all(_all_models(_models(spark, data_dir)))
+    return quality.check_accepted_values_all(_stored_models(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,21 +441,13 @@ def check_airport_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip counts that must agree across layers, with both counts and a pass flag."""
-    m = _models(spark, data_dir)
-    built = _all_models(m)
-    return quality.check_layer_reconciliation(
-        m.raw_trips,
-        m.stg_trips,
-        m.fact_trips,
-        cleaning.rejected_trips(m.raw_trips, m.config),
-        built["mart_hourly_demand"],
-        built["mart_revenue_efficiency"],
-        built["mart_zone_kpis"],
-    )
+    """Trip counts that must agree across the stored layers, with both counts and a pass flag."""
+    stored, config = _stored_models(spark, data_dir), DEFAULT_CONFIG
+    raw = ingestion.raw_table(_warehouse(spark, data_dir))
+    marts_ = (stored[name] for name in ("mart_hourly_demand", "mart_revenue_efficiency", "mart_zone_kpis"))
+    return quality.check_layer_reconciliation(raw, stored["stg_trips"], stored["fact_trips"], cleaning.rejected_trips(raw, config), *marts_)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 55 data tests in one table with failures and pass state."""
-    m = _models(spark, data_dir)
-    return quality.data_test_report(_all_models(m), m.config)
+    """All 55 data tests of the stored models in one table with failures and pass state."""
+    return quality.data_test_report(_stored_models(spark, data_dir), DEFAULT_CONFIG)

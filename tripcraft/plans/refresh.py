@@ -16,10 +16,24 @@ from pyspark.sql import functions as F
 
 from tripcraft.config import DEFAULT_CONFIG, PipelineConfig
 from tripcraft.operators import cleaning, dimensions, fact, marts
-from tripcraft.plans.ingestion import RAW_ZONES, raw_table, reloaded_dates
-from tripcraft.plans.warehouse import CORE, MART, RAW, STAGING, Warehouse
+from tripcraft.plans.ingestion import RAW_ZONES, raw_table, reloaded_dates, run_ingestion
+from tripcraft.plans.models import TripModels
+from tripcraft.plans.warehouse import CORE, MART, RAW, STAGING, STATE, Warehouse
 
 LAYERS = ("staging", "core", "mart")
+BUILT_FROM = "built_from"
+
+# Layer of each stored model; the staged zones are a view over the raw ones.
+STORED_MODELS = {
+    "stg_trips": STAGING,
+    "dim_zone": CORE,
+    "dim_date": CORE,
+    "fact_trips": CORE,
+    "mart_hourly_demand": MART,
+    "mart_revenue_efficiency": MART,
+    "mart_route_analysis": MART,
+    "mart_zone_kpis": MART,
+}
 ZONE_VIEW = "stg_zones"
 
 
@@ -116,3 +130,24 @@ def refresh_fact_for_month(warehouse: Warehouse, month: int, config: PipelineCon
                 for d in sorted(empty):
                     blank.write.mode("overwrite").parquet(f"{warehouse.path(layer, name)}/pickup_date={d}")
     return warehouse.read(CORE, "fact_trips").select(*fact.FACT_COLUMNS)
+
+
+def stored_models(warehouse: Warehouse, config: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """All nine models as they are stored, for tests and exports: nothing is built again."""
+    models = {name: warehouse.read(layer, name) for name, layer in STORED_MODELS.items()}
+    return {"stg_zones": dimensions.stage_zones(warehouse.read(RAW, RAW_ZONES), config.zone_fill), **models}
+
+
+def bring_up_to_date(models: TripModels, warehouse: Warehouse) -> None:
+    """Load the landed tables and rebuild every model, unless the stored ones come from the same files.
+
+    A build notes size and time of the files it read once all its models are stored.
+    """
+    spark = warehouse.spark
+    files = warehouse.file_versions([models.trip_records, models.manifest, models.zone_lookup])
+    if warehouse.exists(STATE, BUILT_FROM) and [row["file"] for row in warehouse.read(STATE, BUILT_FROM).orderBy("file").collect()] == files:
+        return
+    warehouse.write(spark.createDataFrame([], "file string"), STATE, BUILT_FROM, read_back=False)
+    run_ingestion(models, warehouse)
+    refresh_all_layers(spark, warehouse, "all", models.config)
+    warehouse.write(spark.createDataFrame([(file,) for file in files], "file string"), STATE, BUILT_FROM, read_back=False)

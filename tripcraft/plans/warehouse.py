@@ -78,6 +78,15 @@ class Warehouse:
         fs, marker = self._open(f"{self.folder(layer, name)}/{MARKERS}/{number:09d}-{version}")
         fs.create(marker, False).close()
 
+    def file_versions(self, tables: list[DataFrame]) -> list[str]:
+        """Path, size and time of change of every file that the tables are read from, in order."""
+        found = []
+        for path in {path for table in tables for path in table.inputFiles()}:
+            fs, jpath = self._open(path)
+            status = fs.getFileStatus(jpath)
+            found.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+        return sorted(found)
+
     def partition_values(self, layer: str, name: str, parent: str = "") -> list[str]:
         """Names of the partition folders directly under ``parent`` of a table (metadata only).
 
