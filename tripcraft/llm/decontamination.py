@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripcraft.llm.storage import stored
+
 #: Words that each mask looks at, counted from its first. The last one fits between words replaced at every fourth place.
 MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 2, 4, 5))
 SPAN = 7
@@ -25,43 +27,48 @@ LEAST_SHARE = 0.75
 #: Words of a stretch, and how far words put in or left out may move its parts against each other.
 STRETCH, MOVED = 25, 8
 
-#: Seeds of a benchmark that are sent to every executor; a larger benchmark is joined by shuffle.
-BROADCAST_SEEDS = 1_000_000
-
-
 def words(text: str) -> Column:
     """Lower-case runs of letters and digits."""
     return F.array_remove(F.split(F.lower(F.col(text).cast("string")), r"[^\p{L}\p{N}]+"), "")
 
 
-def seeds(table: DataFrame, *keep: str) -> DataFrame:
-    """One row per place and mask of each ``words`` array: the hash ``seed``, its place ``at``, and the columns ``keep``."""
+def seeds(table: DataFrame, name: str) -> DataFrame:
+    """One row per place and mask of each ``words`` array: the hash ``seed``, its place ``at``, and the row's ``name``."""
     # Rows without room for a mask have no seeds; the condition also keeps sequence() from counting down.
     last = F.when(F.size("words") >= SPAN, F.size("words") - SPAN)
-    placed = table.where(last.isNotNull()).select(*keep, "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+    placed = table.where(last.isNotNull()).select(name, "words", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     hashes = [F.xxhash64(F.lit(k), *(F.get("words", F.col("at") + place) for place in mask)) for k, mask in enumerate(MASKS)]
-    return placed.select(*keep, "words", "at", F.explode(F.array(*hashes)).alias("seed"))
+    return placed.select(name, "at", F.explode(F.array(*hashes)).alias("seed"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of texts and benchmark items they hold: doc_id, item_id, share of the item's words found in place.
 
     An item is held when ``least_share`` of its words, or of any 25 words in a row,
-    are found; so the share of a long item's excerpt can be small. ``docs`` has
+    are found; so the share of a long item's excerpt can be small. Only texts that share a seed with an item
+    are compared with it: an item of under 20 words can escape all masks when a quarter of them is
+    replaced. ``docs`` has
     doc_id and text, ``benchmark`` item_id and text. Null and short texts (under
     seven words) hold no item and are none. Texts with the same doc_id are judged as
     one; a repeated item is reported once.
     """
-    items = benchmark.select("item_id", words("text").alias("words"))
-    keys = seeds(items, "item_id").select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item_words")).distinct()
-    if keys.count() <= BROADCAST_SEEDS:
-        keys = F.broadcast(keys)
-    hits = seeds(docs.select("doc_id", words("text").alias("words")), "doc_id").join(keys, "seed")
-    shift = F.col("at") - F.col("item_at")
+    texts = docs.select("doc_id", words("text").alias("words"))
+    items = benchmark.select("item_id", words("text").alias("item_words")).distinct()
+    # Seeds are joined without their texts. Both tables are stored before they are joined, so Spark knows
+    # their true sizes and sends one to all executors only if it is small.
+    keys = stored(seeds(items.withColumnRenamed("item_words", "words"), "item_id").withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds")
+    hits = seeds(texts, "doc_id").join(keys, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    places = stored(hits.distinct(), "benchmark-hits")
+    # Each text and item is then fetched once for all places where the two are laid side by side.
+    met = places.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
+    met = met.withColumnRenamed("doc_id", "hit_doc").withColumnRenamed("item_id", "hit_item")
+    fetched = met.join(items, F.col("hit_item").eqNullSafe(F.col("item_id"))).join(texts, F.col("hit_doc").eqNullSafe(F.col("doc_id")))
+    laid = fetched.select("doc_id", "item_id", "words", "item_words", F.explode("shifts").alias("shift"))
+    shift = F.col("shift")
     there = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item_words"))
     before = F.greatest(-shift, F.lit(0))
     same = F.array_compact(F.transform(there, lambda word, k: F.when(word == F.get("item_words", k + before), k + before)))
-    aligned = hits.select("doc_id", "item_id", shift.alias("shift"), F.size("item_words").alias("n"), same.alias("same"))
+    aligned = laid.select("doc_id", "item_id", "shift", F.size("item_words").alias("n"), same.alias("same"))
     by_shift = aligned.groupBy("doc_id", "item_id", "shift").agg(F.max(F.size("same")).alias("n_same"), F.max("n").alias("n"), F.flatten(F.collect_set("same")).alias("same"))
     # Words put in or left out move the rest of a passage, so shifts add up: all of them for the item, close ones for a stretch.
     # Each shift is in two bands, so that any two close ones share a band; it counts for the item in the first.
