@@ -141,6 +141,8 @@ def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
     rows = [(1, a), (1, a), (2, b), (2, f"{a} more"), (None, b), (None, c), (None, c), (3, None), (3, None)]
     kept = near_duplicates.keep_first_of_group(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c), (3, None), (3, None)], key=str)
+    clashing = spark.createDataFrame([(1, a, 501, 7), (2, a, 502, 8)], "doc_id bigint, text string, row_key bigint, _row_key bigint")
+    assert list(map(tuple, near_duplicates.keep_first_of_group(clashing).collect())) == [(1, a, 501, 7)]
 
 
 @pytest.mark.parametrize("part_size", [500_000, 20_000])
@@ -242,10 +244,63 @@ def test_languages_of_short_and_empty_texts(spark, docs, empty):
     texts = spark.createDataFrame(rows, "doc_id bigint, text string, declared string, host string")
     found = {r["doc_id"]: r["language"] for r in languages.identify_languages(texts).collect()}
     assert [found[k] for k in (0, 1, 90, 91, 92, 94, 95)] == ["en", "de", "unknown", "unknown", "de", "unknown", "unknown"]
+    assert found[93] == "other"
     assert languages.keep_known_languages(docs).columns == docs.columns
     assert languages.keep_known_languages(empty).count() == 0
 
 
+def test_rare_and_undeclared_languages_stay(spark):
+    """Made-up texts: many in English, two that declare Italian, none in Dutch that declares it."""
+    english, italian, dutch = "the cat and the dog were there", "il gatto e il cane erano nel giardino della nonna", "de kat en de hond waren samen in de tuin van oma"
+    rows = [(k, f"{english} {k}", "en-US", "n", None) for k in range(30)] + [(50, italian, "it", "n", None), (51, italian, "IT", "n", None), (52, dutch, None, "n", None), (53, "12 34", None, "n", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, row string")
+    assert {r["doc_id"] for r in languages.keep_known_languages(docs).collect()} == {*range(30), 50, 51, 52}
+    found = {r["doc_id"]: r["language"] for r in languages.identify_languages(languages.document_texts(docs)).collect()}
+    assert found[3] == "en" and found[50] in ("it", "en") and found[53] == "unknown"
+    nothing = languages.document_texts(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r["language"] for r in languages.identify_languages(nothing).collect()} == {"other", "unknown"}
+
+
+def test_languages_of_texts_that_do_not_declare_them(spark, sf01):
+    """A third of the texts lose their label, and are judged by what the others teach."""
+    docs = languages.document_texts(spark.read.parquet(f"{sf01}/documents.parquet")).withColumn("truth", F.col("declared"))
+    hidden = F.col("doc_id") % 3 == 0
+    judged = languages.identify_languages(docs.withColumn("declared", F.when(~hidden, F.col("declared"))).withColumn("host", F.lit(None).cast("string")))
+    right = judged.where(hidden & F.col("truth").isNotNull() & (F.col("language") != "unknown")).agg(F.avg((F.col("truth") == F.col("language")).cast("double"))).first()[0]
+    assert right > 0.95
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_benchmark_leaks_equal_a_plain_search(spark, broadcast):
+    """Made-up texts with parts of items, some words replaced; joined both with and without a broadcast."""
+    rng = np.random.default_rng(21)
+    words = np.array([f"w{k}" for k in range(3000)])
+    items = [rng.choice(words, n) for n in (20, 30, 40, 60, 300)]
+    texts = []
+    for _ in range(60):
+        item = items[rng.integers(5)]
+        first = rng.integers(0, len(item) - 9)
+        part = item[first : first + rng.integers(10, len(item) + 1)].copy()
+        changed = rng.random(len(part)) < rng.choice([0, 0.1, 0.5])
+        part[changed] = rng.choice(words, changed.sum())
+        texts.append(np.concatenate([rng.choice(words, rng.integers(0, 50)), part, rng.choice(words, rng.integers(0, 50))]))
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for shift in range(1 - len(item), len(text)):
+                same = np.array([0 <= k + shift < len(text) and text[k + shift] == w for k, w in enumerate(item)])
+                if same.sum() >= 0.75 * len(item) or max(same[k : k + 25].sum() for k in range(len(item))) >= 19:
+                    expected.add((d, i))
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id bigint, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, benchmark).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_benchmark_items_with_replaced_words(spark, docs, empty):
     rng = np.random.default_rng(2)
     item = made_up_words(rng, 40).split()

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from tripcraft.llm.hashing import LOWER, chunks
 from tripcraft.llm.storage import stored
 
-#: Texts of each declared language that the letter statistics are learnt from.
+#: Texts of each declared language that the letter statistics are learnt from, about; all if there are fewer.
 TRAINING_TEXTS = 1000
 
+#: Texts that must declare a language for its letters to be learnt.
+LEAST_TEXTS = 5
+
 #: Letter triples share this many counters.
 COUNTERS = 1 << 15
 
@@ -31,7 +34,8 @@ MOST_EVIDENCE = 100
 #: How often a declared language is right, and how many texts the wider prior weighs as.
 DECLARED_RIGHT, PRIOR_TEXTS = 0.9, 10.0
 
-UNKNOWN = "unknown"
+#: For texts without any evidence, and for those in letters that fit no language learnt.
+UNKNOWN, OTHER = "unknown", "other"
 
 
 def _triples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,11 +46,20 @@ def _triples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (data[:-2] * 961 + data[1:-1] * 31 + data[2:]) % COUNTERS, letter[:-2] | letter[1:-1] | letter[2:]
 
 
-def learn_letters(texts: DataFrame, languages: Sequence[str], sample: int = TRAINING_TEXTS) -> np.ndarray:
-    """Log-probabilities of triples, one row per language, from a sample of texts that declare it.
+def declared_languages(texts: DataFrame) -> dict[str, int]:
+    """Languages that enough texts declare, and how many do; codes have two letters, so they are few."""
+    counted = texts.where(F.col("declared").rlike("^[a-z]{2}$")).groupBy("declared").count().where(F.col("count") >= LEAST_TEXTS)
+    return {row["declared"]: row["count"] for row in counted.orderBy("declared").collect()}
+
+
+def learn_letters(texts: DataFrame, declared: dict[str, int], sample: int = TRAINING_TEXTS) -> np.ndarray:
+    """Log-probabilities of triples, one row per language, from a sample of the texts that declare it.
 
-    The last row is for no language at all: every triple alike.
+    ``declared`` counts those texts by language. A text is in the sample by its content, so the same
+    table gives the same statistics however it is stored. The last row is for no language at all: every
+    triple alike.
     """
+    languages = list(declared)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(languages), COUNTERS), np.int64)
@@ -60,11 +73,10 @@ def learn_letters(texts: DataFrame, languages: Sequence[str], sample: int = TRAI
         language, triple = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(triple), pa.array(total[language, triple])], ["language", "triple", "n"])
 
-    # At most ``sample`` texts of each language, and one row per language and triple.
-    parts = [texts.where(F.col("declared") == language).select("text", "declared").limit(sample) for language in languages]
-    chosen = parts[0]
-    for part in parts[1:]:
-        chosen = chosen.unionAll(part)
+    share = F.create_map(*(F.lit(x) for language, n in declared.items() for x in (language, int(1_000_000 * min(1, sample / n)))))
+    drawn = F.pmod(F.xxhash64(*texts.columns), F.lit(1_000_000)) < share[F.col("declared")]
+    chosen = texts.where(F.col("declared").isin(languages) & drawn).select("text", "declared")
+    # One row per language and triple.
     counts = chosen.mapInArrow(count, "language bigint, triple bigint, n bigint").groupBy("language", "triple").agg(F.sum("n").alias("n"))
     table = np.full((len(languages) + 1, COUNTERS), 0.1)
     for row in counts.collect():
@@ -103,22 +115,29 @@ def text_evidence(texts: DataFrame, letters: np.ndarray, languages: Sequence[str
     return texts.mapInArrow(weigh, f"{schema}, evidence array<double>")
 
 
-def identify_languages(texts: DataFrame, languages: Sequence[str] = ("en", "de", "fr", "es"), sample: int = TRAINING_TEXTS) -> DataFrame:
+def identify_languages(texts: DataFrame, sample: int = TRAINING_TEXTS) -> DataFrame:
     """The language of each text, with the posterior probability as ``confidence``.
 
     ``texts`` has text, declared (a language or null), host (or null) and any
-    columns that name the row, which are returned. A text without evidence for any
-    language - null, empty, without letters, or in no known ones - is ``unknown``. Rows are
+    columns that name the row, which are returned. The languages are those that the texts
+    declare. A text whose letters fit none of them has the language it declares, or is ``other``. A
+    text without evidence - null, empty or without letters - is ``unknown``. Rows are
     judged one by one, so repeated rows get the same answer.
     """
-    known = F.lower(F.substring("declared", 1, 2))
-    texts = texts.withColumn("declared", F.when(known.isin(*languages), known)).withColumn("text", F.col("text").cast("string"))
+    texts = texts.withColumn("declared", F.lower(F.substring("declared", 1, 2))).withColumn("text", F.col("text").cast("string"))
     # Marks such as dashes take several bytes, as letters with accents do.
     texts = texts.withColumn("text", F.when(F.col("text").rlike(r"\p{L}"), F.col("text")))
-    letters = learn_letters(texts, languages, sample)
+    names = [c for c in texts.columns if c not in ("text", "declared", "host")]
+    unlearnt = F.coalesce(F.when(F.col("declared").rlike("^[a-z]{2}$"), F.col("declared")), F.lit(OTHER))
+    declared = declared_languages(texts)
+    if not declared:
+        return texts.select(*names, F.when(F.col("text").isNull(), UNKNOWN).otherwise(unlearnt).alias("language"), F.lit(0.0).alias("confidence"))
+    languages = list(declared)
+    letters = learn_letters(texts, declared, sample)
     evidence = stored(text_evidence(texts, letters, languages), "language-evidence")
 
     likeliest = F.array_position(F.col("evidence"), F.array_max("evidence"))
+    said_known = F.col("declared").isin(languages)
     judged = evidence.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
     counts = [F.sum((likeliest == k + 1).cast("double")).alias(f"n{k}") for k in range(len(languages))]
     by_host = judged.where("host is not null").groupBy("host", "suffix").agg(*counts)
@@ -137,16 +156,16 @@ def identify_languages(texts: DataFrame, languages: Sequence[str] = ("en", "de",
     scores = []
     for k, language in enumerate(languages):
         prior = F.coalesce(F.col("prior")[k], F.lit(everywhere[k]))
-        said = F.when(F.col("declared") == language, math.log(DECLARED_RIGHT)).when(F.col("declared").isNotNull(), math.log(wrong)).otherwise(math.log(1 / len(languages)))
+        said = F.when(F.col("declared") == language, math.log(DECLARED_RIGHT)).when(said_known, math.log(wrong)).otherwise(math.log(1 / len(languages)))
         scores.append(F.col("evidence")[k] + F.log(prior) + said)
     none = F.col("evidence")[len(languages)] + math.log(1e-3)
     best = F.greatest(*scores, none)
     total = sum((F.exp(s - best) for s in (*scores, none)), F.lit(0.0))
+    # Only a text without letters has no evidence at all.
     language = F.when(F.array_min("evidence") == 0, UNKNOWN)
     for name, score in zip(languages, scores, strict=True):
         language = language.when(score == best, name)
-    names = [c for c in texts.columns if c not in ("text", "declared", "host")]
-    return evidence.join(priors, "host", "left").select(*names, language.otherwise(UNKNOWN).alias("language"), (1 / total).alias("confidence"))
+    return evidence.join(priors, "host", "left").select(*names, language.otherwise(unlearnt).alias("language"), (1 / total).alias("confidence"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -162,7 +181,7 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts in no known language; all columns stay."""
+    """``docs`` without texts that have no language, such as null, empty and letterless ones; all columns stay."""
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
     judged = identify_languages(document_texts(docs).withColumn("row", key).drop("doc_id"))
     rejected = judged.where(F.col("language") == UNKNOWN).select("row").distinct()

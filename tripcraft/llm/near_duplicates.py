@@ -272,8 +272,10 @@ def keep_first_of_group(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Each row is a text of its own, so doc_ids may be repeated or null; null comes last.
     """
-    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicates(rows.select(F.col("row_key").alias("doc_id"), "text"), percent).select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    firsts = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(firsts.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    # Longer than any column of the table, so it is none of them.
+    key = "_" + max(docs.columns, key=len)
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key"))
+    firsts = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select(F.col("first.key").alias(key)), key, "left_semi").select(*docs.columns)
