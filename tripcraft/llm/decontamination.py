@@ -52,18 +52,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
     seven words) hold no item and are none. Texts with the same doc_id are judged as
     one; a repeated item is reported once.
     """
-    texts = docs.select("doc_id", words("text").alias("words"))
-    items = benchmark.select("item_id", words("text").alias("item_words")).distinct()
+    items = benchmark.select("item_id", F.col("text").alias("item_text")).distinct()
     # Seeds are joined without their texts. Both tables are stored before they are joined, so Spark knows
     # their true sizes and sends one to all executors only if it is small.
-    keys = stored(seeds(items.withColumnRenamed("item_words", "words"), "item_id").withColumnRenamed("at", "item_at").distinct(), "benchmark-seeds")
-    hits = seeds(texts, "doc_id").join(keys, "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    keys = seeds(items.select("item_id", words("item_text").alias("words")), "item_id").withColumnRenamed("at", "item_at").distinct()
+    texts = docs.select("doc_id", words("text").alias("words"))
+    hits = seeds(texts, "doc_id").join(stored(keys, "benchmark-seeds"), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
     places = stored(hits.distinct(), "benchmark-hits")
-    # Each text and item is then fetched once for all places where the two are laid side by side.
-    met = places.groupBy("doc_id", "item_id").agg(F.collect_set("shift").alias("shifts"))
-    met = met.withColumnRenamed("doc_id", "hit_doc").withColumnRenamed("item_id", "hit_item")
-    fetched = met.join(items, F.col("hit_item").eqNullSafe(F.col("item_id"))).join(texts, F.col("hit_doc").eqNullSafe(F.col("doc_id")))
-    laid = fetched.select("doc_id", "item_id", "words", "item_words", F.explode("shifts").alias("shift"))
+    # Each text and item is then fetched once for all places where the two are laid side by side. The
+    # hits come first: they are few, so that most texts are passed over without moving.
+    met = places.groupBy(F.col("doc_id").alias("hit_doc"), F.col("item_id").alias("hit_item")).agg(F.collect_set("shift").alias("shifts"))
+    fetched = docs.select("doc_id", "text").join(met, F.col("hit_doc").eqNullSafe(F.col("doc_id"))).join(items, F.col("hit_item").eqNullSafe(F.col("item_id")))
+    laid = fetched.select("doc_id", "item_id", words("text").alias("words"), words("item_text").alias("item_words"), "shifts").select("*", F.explode("shifts").alias("shift"))
     shift = F.col("shift")
     there = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item_words"))
     before = F.greatest(-shift, F.lit(0))
@@ -87,5 +87,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the texts that hold a benchmark item; all columns stay."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    leaked = stored(find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked")).distinct(), "leaks")
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leaked"]), "left_anti")

@@ -184,5 +184,5 @@ def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without texts that have no language, such as null, empty and letterless ones; all columns stay."""
     key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text"))
     judged = identify_languages(document_texts(docs).withColumn("row", key).drop("doc_id"))
-    rejected = judged.where(F.col("language") == UNKNOWN).select("row").distinct()
+    rejected = stored(judged.where(F.col("language") == UNKNOWN).select("row").distinct(), "without-language")
     return docs.join(rejected, key.eqNullSafe(rejected["row"]), "left_anti")
