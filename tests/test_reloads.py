@@ -12,7 +12,7 @@ from tests.builders import raw_rows
 from tripcraft.config import REQUIRED_TRIP_COLUMNS
 from tripcraft.plans import ingestion
 from tripcraft.plans.models import TripModels
-from tripcraft.plans.warehouse import CORE, Warehouse, shared_dir
+from tripcraft.plans.warehouse import CORE, STREAM, Warehouse, shared_dir
 from tripcraft.sources.landed import validate_landed_files
 from tripcraft.streaming import trip_files
 
@@ -132,3 +132,11 @@ def test_stream_totals_follow_the_current_file_and_drop_late_rows(spark, warehou
     assert run(trip_files.running_zone_totals_stream, manifest(spark, 1, 2), "totals").first()["trips"] == 2
     land(trips(spark, 3, **january_end), folder, "c")
     assert run(trip_files.running_zone_totals_stream, manifest(spark, 1, 2, 3), "totals").first()["trips"] == 2
+
+
+def test_stored_stream_totals_do_not_grow_with_the_trips_of_an_hour(spark, warehouse):
+    land(trips(spark, *[1] * 40), f"{warehouse.root}/landing", "busy")
+    stream = trip_files.trip_file_stream(spark, f"{warehouse.root}/landing/*/*.parquet")
+    totals = trip_files.running_zone_totals_stream(stream, validate_landed_files(manifest(spark, 1), 2025), warehouse, f"{warehouse.root}/progress")
+    assert totals.first()["trips"] == 40
+    assert warehouse.read(STREAM, "running_zone_totals").count() == 1

@@ -523,8 +523,43 @@ CHECK_FOREIGN_KEYS_SQL = MODELS_CTE + " UNION ALL ".join(
 )
 
 
+# The original models: six cleaning rules, and zones without filled names.
+_ORIGINAL = (
+    (_staged_select(tuple(range(1, 9))), _staged_select(tuple(range(1, 7)))),
+    ("coalesce(Borough, 'Unknown') AS borough, coalesce(Zone, 'Unknown') AS zone_name", "Borough AS borough, Zone AS zone_name"),
+)
+_COMPARED_MARTS = {
+    "mart_hourly_demand": (MART_HOURLY_DEMAND_SQL, "pickup_hour pickup_day_of_week pickup_month pickup_location_id", "day_name day_type month_name pickup_zone pickup_borough total_trips total_revenue avg_revenue_per_trip avg_revenue_per_hour avg_distance_miles avg_duration_minutes demand_pct_of_total"),
+    "mart_revenue_efficiency": (MART_REVENUE_EFFICIENCY_SQL, "pickup_hour pickup_month day_type borough", "month_name total_trips avg_revenue_per_hour avg_revenue_per_mile avg_revenue_per_trip total_revenue avg_tip pct_trips_with_tip avg_distance avg_duration_minutes avg_cbd_fee total_cbd_fees_collected"),
+    "mart_route_analysis": (MART_ROUTE_ANALYSIS_SQL, "pickup_location_id dropoff_location_id", "pickup_zone pickup_borough dropoff_zone dropoff_borough is_same_borough is_airport_route total_trips avg_revenue_per_trip total_revenue avg_revenue_per_mile avg_distance_miles avg_duration_minutes avg_tip"),
+    "mart_zone_kpis": (MART_ZONE_KPIS_SQL, "zone_id", "zone_name borough service_zone is_airport total_trips total_revenue avg_revenue_per_trip avg_revenue_per_mile avg_revenue_per_hour avg_fare avg_tip avg_distance_miles avg_duration_minutes pct_credit_card pct_airport_trips zone_efficiency_score fleet_priority_score peak_load_factor zone_utilization_proxy"),
+}
+
+
+def _compared(mart: str, sql: str, keys: str, columns: str) -> str:
+    """One row per column of ``mart``, from its two versions paired on the keys."""
+    original = sql
+    for now, before in _ORIGINAL:
+        original = original.replace(now, before)
+    same = " AND ".join(f"o.{k} IS NOT DISTINCT FROM c.{k}" for k in keys.split())
+    pair = "o.there AND c.there"
+    rows = " UNION ALL ".join(
+        f"""SELECT '{mart}' AS mart, '{c}' AS column_name, count(*) FILTER (WHERE c.there IS NULL) AS original_only,
+        count(*) FILTER (WHERE o.there IS NULL) AS current_only, count(*) FILTER (WHERE {pair}) AS paired_rows,
+        count(*) FILTER (WHERE {pair} AND o.{c} IS DISTINCT FROM c.{c}) AS changed_rows,
+        max(CASE WHEN typeof(c.{c}) IN ('BIGINT', 'DOUBLE') THEN abs(TRY_CAST(c.{c} AS DOUBLE) - TRY_CAST(o.{c} AS DOUBLE)) END) AS largest_change
+        FROM o FULL JOIN c ON {same}"""
+        for c in columns.split()
+    )
+    return f"SELECT * FROM (WITH o AS MATERIALIZED (SELECT true AS there, * FROM ({original})), c AS MATERIALIZED (SELECT true AS there, * FROM ({sql})) {rows})"
+
+
+COMPARE_MODEL_VERSIONS_SQL = " UNION ALL ".join(_compared(mart, *parts) for mart, parts in _COMPARED_MARTS.items())
+
+
 # Query name -> DuckDB SQL of its result.
 ORACLE_SQL: dict[str, str] = {
+    "compare_model_versions": COMPARE_MODEL_VERSIONS_SQL,
     "validate_landed_files": VALIDATE_LANDED_FILES_SQL,
     "ingest_trip_months": INGEST_TRIP_MONTHS_SQL,
     "load_month_status": LOAD_MONTH_STATUS_SQL,

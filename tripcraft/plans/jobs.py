@@ -8,11 +8,13 @@ under the session's shared checkpoint folder and return the stored table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcraft.config import DEFAULT_CONFIG
-from tripcraft.operators import analysis, cleaning, deliveries, demand_forecast, dimensions, duration_model, fleet, graph, marts, profile_report, profiling, quality, raw_reports, regression, tip_model
+from tripcraft.operators import analysis, cleaning, comparison, deliveries, demand_forecast, dimensions, duration_model, fact, fleet, graph, marts, profile_report, profiling, quality, raw_reports, regression, tip_model
 from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.export import export_marts_csv as write_marts_csv
 from tripcraft.plans.models import TripModels
@@ -192,6 +194,34 @@ def export_marts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_marts_csv(spark, stored, _warehouse(spark, data_dir).folder(EXPORT, "marts_csv"))
 
 
+#: What identifies a row of each mart.
+MART_KEYS = {
+    "mart_hourly_demand": ("pickup_hour", "pickup_day_of_week", "pickup_month", "pickup_location_id"),
+    "mart_revenue_efficiency": ("pickup_hour", "pickup_month", "day_type", "borough"),
+    "mart_route_analysis": ("pickup_location_id", "dropoff_location_id"),
+    "mart_zone_kpis": ("zone_id",),
+}
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each column of the marts differs between the original models and the current ones.
+
+    The original models clean trips by six rules instead of eight and leave missing zone names empty.
+    Their fact is stored once for all four marts; the current marts are read as stored.
+    """
+    stored, m = _stored_models(spark, data_dir), _models(spark, data_dir)
+    trips = _warehouse(spark, data_dir).write(fact.fact_trips(m.stg_trips_basic), CORE, "fact_trips_original")
+    zones = dimensions.dim_zone(dimensions.stage_zones_unfilled(m.raw_zones), m.config)
+    original = {
+        "mart_hourly_demand": marts.mart_hourly_demand(trips, m.dim_date, zones),
+        "mart_revenue_efficiency": marts.mart_revenue_efficiency(trips, m.dim_date, zones),
+        "mart_route_analysis": marts.mart_route_analysis(trips, zones, m.config),
+        "mart_zone_kpis": marts.mart_zone_kpis(trips, zones, m.config),
+    }
+    compared = [comparison.compare_columns(original[name], stored[name], keys, ("peak_hour",)).select(F.lit(name).alias("mart"), "*") for name, keys in MART_KEYS.items()]
+    return reduce(DataFrame.unionByName, compared)
+
+
 # Analyses ------------------------------------------------------------------
 
 def airport_revenue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
