@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from itertools import combinations
@@ -238,6 +239,38 @@ def test_licenses(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_changed_notices_are_found(spark):
+    """Every notice with a quarter of its words replaced outside its key phrase, or with a word added, in made-up text."""
+    rng = random.Random(3)
+    rows = []
+    for notice in licenses.NOTICES:
+        words, key = re.findall(r"[a-z0-9]+", notice.text.lower()), notice.key.split()
+        begin = next(k for k in range(len(words)) if words[k : k + len(key)] == key)
+        free = [k for k in range(len(words)) if not begin <= k < begin + len(key)]
+        for _ in range(5):
+            changed = list(words)
+            for k in rng.sample(free, min(len(free), len(words) // 4)):
+                changed[k] = f"made{rng.randrange(99)}"
+            rows.append((notice.label, "some words before " + " ".join(changed) + " and after"))
+        rows.append((notice.label, " ".join([*words[:begin], "added", *words[begin:]])))
+    docs = spark.createDataFrame([(k, text) for k, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    for row in licenses.find_licenses(docs).collect():
+        assert rows[row["doc_id"]][0] in row["labels"].split(","), rows[row["doc_id"]]
+
+
+def test_licence_phrases_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    parts = ["MIT", "license", "License", "apache", "general", "public", "ü", "the", "x1"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", ", ", "-", "\n"]) for _ in range(rng.randrange(60))) for _ in range(200)]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    for row in found.collect():
+        words = re.findall(r"[a-z0-9\u0080-\U0010ffff]+", texts[row["doc_id"]].lower())
+        places = [(k, label) for phrase, label in licenses.PHRASES.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        at = [k for k, _ in places]
+        expected = (len(words), len(at), min(at, default=None), max(at, default=None), ",".join(sorted({label for _, label in places})))
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"], row["base_labels"]) == expected
+
+
 def test_languages_of_short_and_empty_texts(spark, docs, empty):
     english, german = "the cat and the dog were there with that other thing", "der hund und die katze sind nicht in dem garten gewesen"
     rows = [(k, (english, german)[k % 2], ("en", "de")[k % 2], "a.example") for k in range(40)] + [(90, None, None, None), (91, "", "en", None), (92, german, None, "a.example"), (93, "日本語の文章です", None, None), (94, "1234 5678, 90.12! 3456", None, None), (95, "— … — “…” —", None, "a.example")]

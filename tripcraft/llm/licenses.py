@@ -1,14 +1,15 @@
 """Licence notices in texts, found by a positional index of rare licence words.
 
-Each known notice lists the places of its rarest words, rare by document counts
-over the whole corpus. A text's rare words vote for where a notice would have to
-begin; where enough votes agree, the notice's key phrase must stand and most of
-its words must match.
+The index holds, for every notice, the places of its rarest words, rare by document
+counts over the whole corpus. Each place of such a word in a text is looked up and
+tells where a notice would have to begin; where two of them agree, most of the
+notice's words must stand near their places, and its key phrase must stand whole.
+So many words of each notice are in the index that no notice with few enough
+changed words is missed.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +30,7 @@ class Notice:
     key: str
 
 
-#: Short notices and the opening grants of common licences.
+#: Short notices and the paragraphs by which common licences grant their rights.
 NOTICES = (
     Notice("mit", "Released under the MIT License", "mit license"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction", "permission is hereby granted free of charge"),
@@ -38,6 +39,12 @@ NOTICES = (
     Notice("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License", "general public license"),
     Notice("lgpl", "licensed under the GNU Lesser General Public License", "lesser general public license"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    Notice("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
+    Notice("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "except in compliance with the license"),
+    Notice("agpl", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "affero general public license"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "for any purpose with or without fee is hereby granted"),
+    Notice("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely", "alter it and redistribute it freely"),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
     Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla public license"),
     Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", "cc by nc"),
     Notice("cc-by-sa", "Licensed under CC BY-SA 4.0", "cc by sa"),
@@ -47,8 +54,11 @@ NOTICES = (
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Rare words of a notice that vote, and the share of its words that must match in place.
-VOTERS, LEAST_MATCH = 4, 0.75
+#: Share of a notice's words that must match, and how far each may stand from its place after words were added or left out.
+LEAST_MATCH, DRIFT = 0.75, 3
+
+#: Possible beginnings of a notice that are compared at once.
+_BLOCK = 20_000
 
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
@@ -87,6 +97,53 @@ def _runs(numbers: np.ndarray, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
+@dataclass(frozen=True)
+class Index:
+    """Postings of the notices' rare words: those of word w are from ``first[w]`` to ``first[w + 1]``."""
+
+    first: np.ndarray
+    notice: np.ndarray
+    place: np.ndarray
+
+
+def build_index(wordings: list[np.ndarray], texts: dict[int, int], n_words: int) -> Index:
+    """Post the rarest words of each wording: two more than may be changed, so that two are always left."""
+    postings = []
+    for notice, wording in enumerate(wordings):
+        rarest = sorted(range(len(wording)), key=lambda k, w=wording: (texts.get(int(w[k]), 0), k))
+        postings += [(int(wording[k]), notice, k) for k in rarest[: int(len(wording) * (1 - LEAST_MATCH)) + 2]]
+    word, notice, place = np.array(sorted(postings), np.int64).reshape(-1, 3).T
+    return Index(np.searchsorted(word, np.arange(n_words + 1)), notice, place)
+
+
+def _beginnings(numbers: np.ndarray, before: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Notice, text and first word wherever two rare words of a text agree on where a notice begins."""
+    at = np.flatnonzero(numbers >= 0)
+    first, n = index.first[numbers[at]], index.first[numbers[at] + 1] - index.first[numbers[at]]
+    posting = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+    at = np.repeat(at, n)
+    found = np.stack([index.notice[posting], np.searchsorted(before, at, side="right") - 1, at - index.place[posting]])
+    found = found[:, np.lexsort(found[::-1])]
+    agree = (found[0, 1:] == found[0, :-1]) & (found[1, 1:] == found[1, :-1]) & (found[2, 1:] - found[2, :-1] <= DRIFT)
+    notice, text, begin = np.unique(found[:, :-1][:, agree], axis=1)
+    return notice, text, begin
+
+
+def _matches(numbers: np.ndarray, before: np.ndarray, text: np.ndarray, begin: np.ndarray, wording: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Share of the wording that stands near its place after each beginning; 0 where the key phrase is missing."""
+    at = begin[:, None] + np.arange(-DRIFT, len(wording) + DRIFT)
+    inside = (at >= before[text][:, None]) & (at < before[text + 1][:, None])
+    words = np.where(inside, numbers[np.clip(at, 0, len(numbers) - 1)], -1)
+    near = np.zeros((len(begin), len(wording)), bool)
+    for shift in range(2 * DRIFT + 1):
+        near |= words[:, shift : shift + len(wording)] == wording
+    places = words.shape[1] - len(key) + 1
+    spoken = np.ones((len(begin), places), bool)
+    for k, number in enumerate(key):
+        spoken &= words[:, k : k + places] == number
+    return near.mean(axis=1) * spoken.any(axis=1)
+
+
 def word_counts(docs: DataFrame, known: np.ndarray) -> dict[int, int]:
     """In how many texts each licence word occurs; one small row per word reaches the driver."""
 
@@ -117,25 +174,20 @@ def find_licenses(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, phrase
     phrases = PHRASES if phrases is None else phrases
     known = _licence_words(notices, phrases)
     texts = word_counts(docs, known)
-    rarity = {w: -math.log1p(texts.get(w, 0)) for w in range(len(known))}
     wordings = [_numbers(_split(n.text), known) for n in notices]
     keys = [_numbers(_split(n.key), known) for n in notices]
     spoken = {p: _numbers(_split(p), known) for p in phrases}
-    voters = [sorted(range(len(w)), key=lambda k, w=w: (-rarity[int(w[k])], k))[:VOTERS] for w in wordings]
+    index = build_index(wordings, texts, len(known))
 
     def matches(numbers: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, str, float]]:
         """Text, label and match of every notice found."""
-        for notice, wording, key, rare in zip(notices, wordings, keys, voters, strict=True):
-            votes = np.concatenate([np.flatnonzero(numbers == wording[k]) - k for k in rare])
-            begins, n = np.unique(votes, return_counts=True)
-            for begin in begins[n >= max(2, len(rare) - 1)].tolist():
-                text = int(np.searchsorted(before, max(begin, 0), side="right")) - 1
-                if begin < before[text] or begin + len(wording) > before[text + 1]:
-                    continue
-                stretch = numbers[begin : begin + len(wording)]
-                share = float(np.mean(stretch == wording))
-                if share >= LEAST_MATCH and len(_runs(stretch, key)):
-                    yield text, notice.label, share
+        which, text, begin = _beginnings(numbers, before, index)
+        for notice in np.unique(which).tolist():
+            of_notice = np.flatnonzero(which == notice)
+            for block in np.split(of_notice, range(_BLOCK, len(of_notice), _BLOCK)):
+                share = _matches(numbers, before, text[block], begin[block], wordings[notice], keys[notice])
+                for k in np.flatnonzero(share >= LEAST_MATCH).tolist():
+                    yield int(text[block[k]]), notices[notice].label, float(share[k])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
