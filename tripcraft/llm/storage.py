@@ -8,13 +8,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Names of the folders made in this run, the only ones that are ever removed.
+_made: set[str] = set()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that driver and executors share, named by ``spark.checkpoint.dir``.
 
-    A local session without that setting gets a temporary folder of its own.
+    A local session without that setting gets a temporary folder of its own; on a
+    cluster, where each machine would have another one, it is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="tripcraft-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -22,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tripcraft-llm/{name}-{uuid.uuid4().hex}"
+    folder = f"{name}-{uuid.uuid4().hex}"
+    _made.add(folder)
+    return f"{shared_folder(spark)}/tripcraft-llm/{folder}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -42,6 +51,6 @@ def remove(df: DataFrame) -> None:
     folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
     jvm = spark.sparkContext._jvm
     for folder in folders:
-        if "/tripcraft-llm/" in folder:
+        if folder.rsplit("/", 1)[-1] in _made:
             path = jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
