@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import zlib
@@ -368,15 +369,40 @@ def test_excerpts_of_long_benchmark_items(spark):
 
 
 def test_toxicity_on_held_out_texts(spark, sf01, docs, empty):
-    texts, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    texts, labels = (spark.read.parquet(f"{os.path.dirname(sf01)}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     scores = toxicity.score_toxicity(texts, labels.where(~held_out)).join(labels.where(held_out), "doc_id").toPandas()
-    assert ((scores["score"] >= 0.7) == (scores["toxic"] == 1)).mean() > 0.95
+    found, toxic = scores["score"] >= 0.7, scores["toxic"] == 1
+    assert found[toxic].mean() > 0.88
+    assert found[~toxic].mean() < 0.01
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == docs.count()
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
+def made_up_sentences() -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Sentences made up for the test: every tenth text is toxic, by one insult."""
+    rng = np.random.default_rng(5)
+    ordinary = ["the", "river", "garden", "house", "there", "other", "thing", "nobody", "wants", "you", "window", "morning", "with", "and"]
+    toxic = np.arange(800) % 10 == 0
+    insults = ["idiot", "moron", "loser", "scumbag"]
+    sentences = [" ".join([*rng.choice(ordinary, 6), *([insults[k // 10 % 4]] if bad else []), *rng.choice(ordinary, 4)]) for k, bad in enumerate(toxic)]
+    return sentences, toxic, np.arange(800)
+
+
+def above_the_line(texts: list[str], weights: np.ndarray) -> list[bool]:
+    encoded = [t.encode() for t in texts]
+    features = toxicity.text_features(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]), weights)
+    return (features[:, 0] > 0).tolist()
+
+
 def test_insults_with_inserted_and_missing_letters():
-    insults, others = ["idiot", "moron", "loser"], ["the", "then", "other", "thing", "there", "river", "garden", "house"]
-    weights = toxicity.fit_words(insults, others)
-    assert min(toxicity.word_values(["idxiot", "mooron", "losser"], weights)) > max(toxicity.word_values(["there", "house", "hidden"], weights))
+    weights = toxicity.fit_sentences(*made_up_sentences())
+    assert all(above_the_line(["the idxiot there", "and mooron", "you losser", "i d i o t", "s.c.u.m.b.a.g"], weights))
+    assert not any(above_the_line(["the house there", "nobody wants the garden", "", " ", "!?"], weights))
+
+
+def test_sentences_without_a_difference_give_no_toxicity_model():
+    sentences, toxic, texts = made_up_sentences()
+    assert toxicity.fit_sentences(sentences[1:10], toxic[1:10], texts[1:10]) is None
+    assert toxicity.fit_sentences(["the same"] * 4, np.array([True, False] * 2), np.arange(4)) is None
+    assert toxicity.fit_sentences(["", "?"], np.array([True, False]), np.arange(2)) is None

@@ -1,15 +1,18 @@
-"""Toxic texts, found by a subsequence kernel on words.
-
-Two words are alike as far as they share letter triples, also with letters in
-between, each gap counting less. So an insult with inserted or dropped characters
-stays near the plain one. A support vector machine on a Nystroem map of that
-kernel tells insults from other words; since the map is linear in the triples,
-the whole machine comes down to one weight per triple. A text is as toxic as its
-worst words.
+"""Toxic texts, found by a subsequence kernel on phrases.
+
+Two phrases of up to three words are alike as far as their words share letter
+triples, also with letters in between, each gap counting less. So an insult with
+inserted or dropped characters stays near the plain one. A support vector machine
+on a Nystroem map of that kernel learns from labelled sentences: a toxic one gives
+its worst phrase as an example, a clean one those that look most toxic. Since the
+map is linear in the triples, the whole machine comes down to one weight per
+triple. How toxic a text is depends on its phrases above the machine's line and on
+its length.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,19 +22,22 @@ from pyspark.sql import functions as F
 
 from tripcraft.llm.hashing import LOWER, chunks, fingerprints, running_sum, word_bounds
 
-#: Labelled texts of each class that the model is fitted on.
-TRAINING_TEXTS = 3000
+#: Labelled texts of each class that the model is fitted on; sentences of each class taken from them, and a sentence's letters.
+TRAINING_TEXTS, TRAINING_SENTENCES, SENTENCE = 3000, 150_000, 1000
 
-#: Of each class: landmarks of the kernel, and words in a fit. Other words that are looked through for hard cases.
-LANDMARKS, TRAINING_WORDS, OTHER_WORDS = 300, 3000, 200_000
+#: Words of a phrase.
+PHRASE = 3
 
-#: Fits, each with the hard cases of the one before; and the weight of the machine's own size in a fit.
+#: Of each class: landmarks of the kernel, and phrases that join a fit.
+LANDMARKS, TRAINING_PHRASES = 300, 3000
+
+#: Fits, each with the clean phrases that the one before took for toxic; and the weight of the machine's own size in a fit.
 ROUNDS, RIDGE = 5, 1e-4
 
-#: Words that are written out as vectors of all triples at once.
+#: Phrases that are written out as vectors of all triples at once.
 _ROWS = 500
 
-#: Twice the log-likelihood ratio from which a word counts as an insult.
+#: Twice the log-likelihood ratio from which a word belongs to toxic texts; the first fit starts from such words.
 LEAST_EVIDENCE = 20.0
 
 #: Letters of a triple lie within this many places; each letter in between counts DECAY.
@@ -40,19 +46,25 @@ SPAN, DECAY = 5, 0.6
 #: Letters that stand alone, so many in a row, are read as one word.
 SPELLED_OUT = 4
 
-_CODE = np.zeros(256, np.int32)
-_CODE[ord("a") : ord("z") + 1] = np.arange(1, 27)
-_CODE[128:] = 27 + np.arange(128) % 5
+#: Words added to a text's length, so that very short texts don't stand out.
+FEW_WORDS = 20
+
+TRIPLES = 1 << 15
+
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-TRIPLES = 1 << 15
+# A triple's number is the sum of one code for each place: distinct for a to z, spread at random for the bytes of other letters.
+_CODES = np.random.default_rng(3).integers(0, TRIPLES, (3, 256))
+_CODES[:, ord("a") : ord("z") + 1] = np.arange(1, 27) * np.array([[1024], [32], [1]])
 
 
 def _letters_only(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case letters and white space alone, so that marks inside a word vanish; spelled-out words closed up."""
     data = LOWER[data]
-    keep = (_CODE[data] > 0) | _SPACE[data]
+    keep = _LETTER[data] | _SPACE[data]
     for _ in range(2):
         before = np.concatenate([[0], np.cumsum(keep)])
         data, places = data[keep], before[places]
@@ -69,63 +81,88 @@ def _letters_only(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.
     return data, places
 
 
-def _triple_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray] | np.ndarray:
-    """Triples of words: which word, which triple, how much; or, given weights, each word's weighted sum of triples.
-
-    Words are scaled to length one.
-    """
+def _triples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Triples of words: which word, which triple, how much each counts."""
     lengths = ends - starts
     word = np.repeat(np.arange(len(starts)), lengths)
     place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + starts[word]
-    code, end = _CODE[data], ends[word]
-    norm, total, rows = np.zeros(len(starts)), np.zeros(len(starts)), []
-    for last in range(2, SPAN):
-        inside = np.flatnonzero(place + last < end)
-        at, owner, much = place[inside], word[inside], DECAY ** (last - 2)
-        norm += np.bincount(owner, minlength=len(starts)) * (last - 1) * much**2
-        for middle in range(1, last):
-            triple = code[at] * 1024 + code[at + middle] * 32 + code[at + last]
-            if weights is None:
-                rows.append((owner, triple, np.full(len(at), much)))
-            else:
-                total += np.bincount(owner, weights[triple] * much, minlength=len(starts))
-    scale = 1 / np.sqrt(np.maximum(norm, 1))
-    if weights is not None:
-        return total * scale
-    owner, triple, much = (np.concatenate(c) for c in zip(*rows, strict=True))
-    return owner, triple, much * scale[owner]
-
-
-def word_vectors(words: list[str]) -> np.ndarray:
-    """Each word's triples as a dense vector of length one."""
-    data = np.frombuffer("".join(words).encode(), np.uint8)
-    ends = np.cumsum([len(w.encode()) for w in words])
-    owner, triple, much = _triple_sums(data, np.concatenate([[0], ends[:-1]]), ends)
-    out = np.zeros((len(words), TRIPLES), np.float32)
-    np.add.at(out, (owner, triple), much)
-    return out
-
-
-def word_values(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """What the machine says of each word: insults lie above 0, other words below."""
-    ends = np.cumsum([len(w.encode()) for w in words])
-    return _triple_sums(np.frombuffer("".join(words).encode(), np.uint8), np.append(0, ends[:-1]), ends, weights[:-1]) + weights[-1]
-
-
-def _fit_once(insults: list[str], others: list[str], rarity: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    first, middle, last = (codes[data] for codes in _CODES)
+    for span in range(2, SPAN):
+        inside = np.flatnonzero(place + span < ends[word])
+        at, owner = place[inside], word[inside]
+        for step in range(1, span):
+            yield owner, (first[at] + middle[at + step] + last[at + span]) % TRIPLES, DECAY ** (span - 2)
+
+
+def _sizes(lengths: np.ndarray) -> np.ndarray:
+    """Squared length of words' vectors, by their number of letters."""
+    return sum(np.maximum(lengths - span, 0) * (span - 1) * DECAY ** (2 * span - 4) for span in range(2, SPAN))
+
+
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+
+
+def phrase_vectors(phrases: list[str]) -> np.ndarray:
+    """Each phrase's triples as a dense vector of about length one."""
+    data, places = _joined(phrases)
+    starts, ends, before = word_bounds(~_SPACE[data], places)
+    phrase = np.repeat(np.arange(len(phrases)), np.diff(before))
+    out = np.zeros((len(phrases), TRIPLES), np.float32)
+    for owner, triple, much in _triples(data, starts, ends):
+        np.add.at(out, (phrase[owner], triple), np.float32(much))
+    size = np.bincount(phrase, _sizes(ends - starts), minlength=len(phrases))
+    return out / np.sqrt(np.maximum(size, 1)).astype(np.float32)[:, None]
+
+
+def _worst_phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the highest value of a phrase that begins with it, and that phrase's number of words."""
+    _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
+    total = np.zeros(len(one))
+    for owner, triple, much in _triples(data, starts[one], ends[one]):
+        total += np.bincount(owner, weights[triple] * much, minlength=len(one))
+    total, size = total[number], _sizes(ends - starts)
+    left = np.repeat(before[1:], np.diff(before)) - np.arange(len(starts))
+    value, length = total / np.sqrt(np.maximum(size, 1)), np.ones(len(starts), np.int64)
+    sums, sizes = total.copy(), size.copy()
+    for words in range(2, PHRASE + 1):
+        whole = np.flatnonzero(left >= words)
+        sums[whole] += total[whole + words - 1]
+        sizes[whole] += size[whole + words - 1]
+        longer = sums[whole] / np.sqrt(np.maximum(sizes[whole], 1))
+        better = longer > value[whole]
+        value[whole[better]], length[whole[better]] = longer[better], words
+    return value + weights[-1], length
+
+
+def text_features(data: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each text: how far its phrases lie above the line, each counting up to 1, and its number of words; both as logarithms."""
+    data, places = _letters_only(data, places)
+    starts, ends, before = word_bounds(~_SPACE[data], places)
+    features, words = np.zeros((len(places) - 1, 2)), np.diff(before)
+    if len(starts):
+        value, _ = _worst_phrases(data, starts, ends, before, weights)
+        filled = np.flatnonzero(words)
+        features[filled, 0] = np.log1p(np.add.reduceat(np.clip(value, 0, 1), before[filled]))
+    features[:, 1] = np.log(FEW_WORDS + words)
+    return features
+
+
+def _fit_once(toxic: list[str], clean: list[str], rarity: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Weights of triples: a linear machine with squared hinge loss on the Nystroem map of the kernel."""
-    landmarks = word_vectors([*rng.permutation(insults)[:LANDMARKS].tolist(), *others[:LANDMARKS]]) * rarity
+    landmarks = phrase_vectors([*rng.permutation(toxic)[:LANDMARKS].tolist(), *clean[:LANDMARKS]]) * rarity
     size, basis = np.linalg.eigh(landmarks @ landmarks.T)
     useful = size > 1e-4
-    # Inner products of mapped words equal the kernel on the landmarks' span.
+    # Inner products of mapped phrases equal the kernel on the landmarks' span.
     to_map = (landmarks.T @ (basis[:, useful] / np.sqrt(size[useful]))) * rarity[:, None]
-    mapped = np.concatenate([word_vectors(words[i : i + _ROWS]) @ to_map for words in (insults, others) for i in range(0, len(words), _ROWS)])
+    mapped = np.concatenate([phrase_vectors(part[i : i + _ROWS]) @ to_map for part in (toxic, clean) for i in range(0, len(part), _ROWS)])
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
-    label = np.repeat([1.0, -1.0], [len(insults), len(others)])
-    share = np.where(label > 0, 0.5 / len(insults), 0.5 / len(others))
+    label = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    share = np.where(label > 0, 0.5 / len(toxic), 0.5 / len(clean))
     machine = np.zeros(mapped.shape[1])
     for _ in range(20):
-        # Newton's step: least squares on the words within the margin.
+        # Newton's step: least squares on the phrases within the margin.
         near = label * (mapped @ machine) < 1
         inner, own = mapped[near], share[near]
         step = np.linalg.solve((inner * own[:, None]).T @ inner + RIDGE * np.eye(len(machine)), inner.T @ (own * label[near]))
@@ -134,89 +171,116 @@ def _fit_once(insults: list[str], others: list[str], rarity: np.ndarray, rng: np
         machine = step
     weights = np.append(to_map @ machine[:-1], machine[-1])
     # One letter three times says nothing about a word, and may come very often.
-    weights[: TRIPLES : 1024 + 32 + 1] = 0
+    weights[np.arange(1, 27) * (1024 + 32 + 1)] = 0
     return weights
 
 
-def fit_words(insults: list[str], others: list[str], seed: int = 7) -> np.ndarray:
-    """Weights of triples (and an offset) that set insults apart from the other words.
+def _marked_words(word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in more toxic texts than chance explains, and the other words of clean ones, each most frequent first.
 
-    Triples common among other words count less in the kernel. After each fit, the
-    other words that look most like insults join the training words.
+    Takes each place's word, text, and whether its sentence is toxic. A text counts once for a word.
+    """
+    _, once = np.unique(np.stack([word, text, toxic]), axis=1, return_index=True)
+    word, toxic = word[once], toxic[once]
+    share = toxic.mean()
+    bad, good = np.bincount(word, toxic), np.bincount(word, ~toxic)
+    evidence = 2 * sum(n * np.log(np.maximum(n, 1) / (bad + good) / chance) for n, chance in ((bad, share), (good, 1 - share)))
+    marked = (evidence > LEAST_EVIDENCE) & (bad > 20 * share * good)
+    order = np.argsort(-(bad + good), kind="stable")
+    return order[marked[order]], order[((good > 0) & ~marked)[order]]
+
+
+def fit_sentences(sentences: list[str], toxic: np.ndarray, text: np.ndarray, seed: int = 7) -> np.ndarray | None:
+    """Weights of triples (and an offset), learnt from sentences, whether each is from a toxic text, and from which text.
+
+    The first fit starts from words that mark toxic texts. After each fit, the clean
+    phrases that look most toxic join the examples; before the last one, so does
+    the worst phrase of each toxic sentence, if it lies above the line. Triples
+    common among clean phrases count less in the kernel. None if no word tells
+    toxic texts from clean ones.
     """
     rng = np.random.default_rng(seed)
-    near = others[:TRAINING_WORDS]
-    power = sum((word_vectors(near[i : i + _ROWS]) ** 2).sum(axis=0) for i in range(0, len(near), _ROWS)) / len(near)
+    data, places = _letters_only(*_joined(sentences))
+    starts, ends, before = word_bounds(~_SPACE[data], places)
+    sentence = np.repeat(np.arange(len(sentences)), np.diff(before))
+    bad = toxic[sentence]
+    if bad.all() or not bad.any():
+        return None
+    _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
+
+    def written(words: np.ndarray, lengths: np.ndarray) -> list[str]:
+        stretches = zip(starts[words].tolist(), ends[words + lengths - 1].tolist(), strict=True)
+        return [data[a:b].tobytes().decode(errors="ignore") for a, b in stretches]
+
+    marked, others = (written(one[part[:TRAINING_PHRASES]], 1) for part in _marked_words(number, np.unique(text, return_inverse=True)[1][sentence], bad))
+    if not marked or not others:
+        return None
+    power = sum((phrase_vectors(others[i : i + _ROWS]) ** 2).sum(axis=0) for i in range(0, len(others), _ROWS)) / len(others)
     rarity = (1 / np.sqrt(1 + power * 1e4)).astype(np.float32)
-    for _ in range(ROUNDS):
-        weights = _fit_once(insults, near, rarity, rng)
-        values = np.concatenate([word_values(others[i : i + 20_000], weights) for i in range(0, len(others), 20_000)])
-        near = list(dict.fromkeys([*(others[i] for i in np.argsort(-values, kind="stable")[:TRAINING_WORDS]), *near]))
+    weights = _fit_once(marked, others, rarity, rng)
+    for fit in range(1, ROUNDS):
+        value, length = _worst_phrases(data, starts, ends, before, weights)
+        order = np.argsort(-value, kind="stable")
+        worst, clean = order[bad[order]], order[~bad[order]]
+        if fit == ROUNDS - 1:
+            worst = worst[np.unique(sentence[worst], return_index=True)[1]]
+            worst = worst[value[worst] > 0]
+            frequent = Counter(written(worst, length[worst])).most_common(TRAINING_PHRASES)
+            marked = list(dict.fromkeys([*marked, *(phrase for phrase, _ in frequent)]))
+        clean = clean[np.sort(np.unique(number[clean], return_index=True)[1])][:TRAINING_PHRASES]
+        others = list(dict.fromkeys([*written(clean, length[clean]), *others]))
+        weights = _fit_once(marked, others, rarity, rng)
     return weights
 
 
-def worst_words(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``texts`` without the text, with ``worst``, the highest value of the machine over its words (-2: no word)."""
+def with_features(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``texts`` with the two ``text_features``, ``above`` and ``size``, in place of the text."""
     others = [c for c in texts.columns if c != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name != "text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            worst = np.full(batch.num_rows, -2.0)
-            for first, _, data, places in chunks(batch):
-                data, places = _letters_only(data, places)
-                starts, ends, before = word_bounds(~_SPACE[data], places)
-                if not len(starts):
-                    continue
-                _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
-                value = (_triple_sums(data, starts[one], ends[one], weights[:-1]) + weights[-1])[number]
-                filled = np.flatnonzero(np.diff(before))
-                worst[first + filled] = np.maximum.reduceat(value, before[filled])
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(worst)], [*others, "worst"])
-
-    return texts.mapInArrow(judge, f"{schema}, worst double")
-
-
-def _logistic(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn values into probabilities."""
-    x, w = np.stack([value, np.ones_like(value)], axis=1), np.zeros(2)
+            parts = [text_features(data, places, weights) for _, _, data, places in chunks(batch)]
+            above, size = np.concatenate([np.zeros((0, 2)), *parts]).T
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(above), pa.array(size)], [*others, "above", "size"])
+
+    return texts.mapInArrow(judge, f"{schema}, above double, size double")
+
+
+def _logistic(features: np.ndarray, label: np.ndarray) -> list[float]:
+    """Weights of the features, and an offset, that turn them into probabilities."""
+    x = np.hstack([features, np.ones((len(features), 1))])
+    w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (label - p) - 1e-2 * w)
-    return float(w[0]), float(w[1])
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(w)), x.T @ (label - p) - 1e-2 * w)
+    return w.tolist()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_TEXTS) -> DataFrame:
     """The chance that each text of ``docs`` (doc_id, text) is toxic, learnt from ``labels`` (doc_id, toxic).
 
-    The model is fitted on at most ``sample`` labelled texts of each class; which
-    ones depends on their ids alone. Returns doc_id and score. Null and empty texts
-    get the score of a text without insults; repeated doc_ids keep a row each.
-    Without labels of both classes every score is 0.
+    The model is fitted on sentences of at most ``sample`` labelled texts of each
+    class; which ones depends on their ids alone. Returns doc_id and score. Texts are
+    judged whole, however long. Null and empty texts get the score of a short text
+    without toxic phrases; repeated doc_ids keep a row each, and further columns are
+    ignored. Without labels of both
+    classes every score is 0.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = [labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for toxic in (0, 1)]
     # Twice ``sample`` rows at most, so the broadcast is bounded.
-    chosen = docs.join(F.broadcast(parts[0].unionAll(parts[1])), "doc_id").select("text", "toxic").persist()
+    chosen = docs.join(F.broadcast(parts[0].unionAll(parts[1])), "doc_id").persist()
     # Copies of a text repeat its sentences; each sentence counts once, as toxic if only toxic texts have it.
-    sentences = chosen.select("toxic", F.explode(F.split("text", r"[.!?\n]+")).alias("sentence")).groupBy("sentence").agg(F.min("toxic").alias("toxic")).persist()
-    plain = F.lower(F.regexp_replace("sentence", r"[^\p{L}\s]", ""))
-    words = sentences.select("toxic", F.explode(F.array_distinct(F.split(plain, r"\s+"))).alias("word")).where("length(word) > 2")
-    counted = words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    # An insult stands in toxic sentences more often than chance explains, by a likelihood ratio test.
-    size = {r["toxic"]: r["count"] for r in sentences.groupBy("toxic").count().collect()}
-    share = size.get(1, 0) / max(1, sum(size.values()))
-    parts = [(F.col(c), chance or 1.0) for c, chance in (("toxic", share), ("clean", 1 - share))]
-    evidence = 2 * sum((F.when(n > 0, n * F.log(n / (F.col("toxic") + F.col("clean")) / chance)).otherwise(0.0) for n, chance in parts), F.lit(0.0))
-    insults = counted.where((evidence > LEAST_EVIDENCE) & (F.col("toxic") > 20 * share * F.col("clean"))).orderBy(F.desc("toxic"), "word").limit(TRAINING_WORDS)
-    others = counted.where("clean > 0").where(evidence <= LEAST_EVIDENCE).orderBy(F.desc("clean"), "word").limit(OTHER_WORDS)
-    insults, others = ([r["word"] for r in part.collect()] for part in (insults, others))
+    pieces = F.explode(F.regexp_extract_all("text", F.lit(r"[^.!?\n]{1,%d}" % SENTENCE), F.lit(0))).alias("sentence")
+    sentences = chosen.select("doc_id", "toxic", pieces).groupBy("sentence").agg(F.min("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).persist()
+    rows = [r for toxic in (0, 1) for r in sentences.where(F.col("toxic") == toxic).orderBy(F.xxhash64("sentence"), "sentence").limit(TRAINING_SENTENCES).collect()]
     sentences.unpersist()
-    if not insults or not others:
+    weights = fit_sentences([r["sentence"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool), np.array([r["doc_id"] for r in rows], np.int64)) if rows else None
+    if weights is None:
         chosen.unpersist()
         return docs.select("doc_id", F.lit(0.0).alias("score"))
-    weights = fit_words(insults, others)
-    judged = np.array([tuple(r) for r in worst_words(chosen, weights).select("worst", "toxic").collect()], float)
+    judged = np.array([tuple(r) for r in with_features(chosen.select("text", "toxic"), weights).select("above", "size", "toxic").collect()], float)
     chosen.unpersist()
-    slope, offset = _logistic(judged[:, 0], judged[:, 1])
-    return worst_words(docs, weights).select("doc_id", (1 / (1 + F.exp(-(F.col("worst") * slope + offset)))).alias("score"))
+    above, size, offset = _logistic(judged[:, :2], judged[:, 2])
+    return with_features(docs, weights).select("doc_id", (1 / (1 + F.exp(-(F.col("above") * above + F.col("size") * size + offset)))).alias("score"))
