@@ -34,8 +34,8 @@ LANDMARKS, TRAINING_PHRASES = 300, 3000
 #: Fits, each with the clean phrases that the one before took for toxic; and the weight of the machine's own size in a fit.
 ROUNDS, RIDGE = 5, 1e-4
 
-#: Phrases that are written out as vectors of all triples at once.
-_ROWS = 500
+#: Phrases that are written out as vectors of all triples at once; sentences and words worked on at once in a fit.
+_ROWS, _SENTENCES, _WORDS = 200, 2000, 50_000
 
 #: Twice the log-likelihood ratio from which a word belongs to toxic texts; the first fit starts from such words.
 LEAST_EVIDENCE = 20.0
@@ -113,18 +113,25 @@ def phrase_vectors(phrases: list[str]) -> np.ndarray:
     for owner, triple, much in _triples(data, starts, ends):
         np.add.at(out, (phrase[owner], triple), np.float32(much))
     size = np.bincount(phrase, _sizes(ends - starts), minlength=len(phrases))
-    return out / np.sqrt(np.maximum(size, 1)).astype(np.float32)[:, None]
-
-
-def _worst_phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the highest value of a phrase that begins with it, and that phrase's number of words."""
-    _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
-    total = np.zeros(len(one))
-    for owner, triple, much in _triples(data, starts[one], ends[one]):
-        total += np.bincount(owner, weights[triple] * much, minlength=len(one))
-    total, size = total[number], _sizes(ends - starts)
-    left = np.repeat(before[1:], np.diff(before)) - np.arange(len(starts))
-    value, length = total / np.sqrt(np.maximum(size, 1)), np.ones(len(starts), np.int64)
+    out /= np.sqrt(np.maximum(size, 1)).astype(np.float32)[:, None]
+    return out
+
+
+def _word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each word's weighted sum of triples."""
+    total = np.zeros(len(starts))
+    for owner, triple, much in _triples(data, starts, ends):
+        total += np.bincount(owner, weights[triple] * much, minlength=len(starts))
+    return total
+
+
+def _worst_phrases(total: np.ndarray, size: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the highest value of a phrase that begins with it, and that phrase's number of words.
+
+    Takes the words' sums and sizes, and how many words come before each text.
+    """
+    left = np.repeat(before[1:], np.diff(before)) - np.arange(len(total))
+    value, length = total / np.sqrt(np.maximum(size, 1)), np.ones(len(total), np.int64)
     sums, sizes = total.copy(), size.copy()
     for words in range(2, PHRASE + 1):
         whole = np.flatnonzero(left >= words)
@@ -133,7 +140,7 @@ def _worst_phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, befor
         longer = sums[whole] / np.sqrt(np.maximum(sizes[whole], 1))
         better = longer > value[whole]
         value[whole[better]], length[whole[better]] = longer[better], words
-    return value + weights[-1], length
+    return value, length
 
 
 def text_features(data: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -142,7 +149,9 @@ def text_features(data: np.ndarray, places: np.ndarray, weights: np.ndarray) ->
     starts, ends, before = word_bounds(~_SPACE[data], places)
     features, words = np.zeros((len(places) - 1, 2)), np.diff(before)
     if len(starts):
-        value, _ = _worst_phrases(data, starts, ends, before, weights)
+        _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
+        total = _word_sums(data, starts[one], ends[one], weights)[number]
+        value = _worst_phrases(total, _sizes(ends - starts), before)[0] + weights[-1]
         filled = np.flatnonzero(words)
         features[filled, 0] = np.log1p(np.add.reduceat(np.clip(value, 0, 1), before[filled]))
     features[:, 1] = np.log(FEW_WORDS + words)
@@ -151,11 +160,14 @@ def text_features(data: np.ndarray, places: np.ndarray, weights: np.ndarray) ->
 
 def _fit_once(toxic: list[str], clean: list[str], rarity: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Weights of triples: a linear machine with squared hinge loss on the Nystroem map of the kernel."""
-    landmarks = phrase_vectors([*rng.permutation(toxic)[:LANDMARKS].tolist(), *clean[:LANDMARKS]]) * rarity
+    landmarks = phrase_vectors([*rng.permutation(toxic)[:LANDMARKS].tolist(), *clean[:LANDMARKS]])
+    landmarks *= rarity
     size, basis = np.linalg.eigh(landmarks @ landmarks.T)
     useful = size > 1e-4
     # Inner products of mapped phrases equal the kernel on the landmarks' span.
-    to_map = (landmarks.T @ (basis[:, useful] / np.sqrt(size[useful]))) * rarity[:, None]
+    to_map = landmarks.T @ (basis[:, useful] / np.sqrt(size[useful]))
+    to_map *= rarity[:, None]
+    del landmarks
     mapped = np.concatenate([phrase_vectors(part[i : i + _ROWS]) @ to_map for part in (toxic, clean) for i in range(0, len(part), _ROWS)])
     mapped = np.hstack([mapped, np.ones((len(mapped), 1))])
     label = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
@@ -164,8 +176,9 @@ def _fit_once(toxic: list[str], clean: list[str], rarity: np.ndarray, rng: np.ra
     for _ in range(20):
         # Newton's step: least squares on the phrases within the margin.
         near = label * (mapped @ machine) < 1
-        inner, own = mapped[near], share[near]
-        step = np.linalg.solve((inner * own[:, None]).T @ inner + RIDGE * np.eye(len(machine)), inner.T @ (own * label[near]))
+        inner, own = mapped[near], np.sqrt(share[near])
+        inner *= own[:, None]
+        step = np.linalg.solve(inner.T @ inner + RIDGE * np.eye(len(machine)), inner.T @ (own * label[near]))
         if np.allclose(step, machine, atol=1e-6):
             break
         machine = step
@@ -180,7 +193,7 @@ def _marked_words(word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tupl
 
     Takes each place's word, text, and whether its sentence is toxic. A text counts once for a word.
     """
-    _, once = np.unique(np.stack([word, text, toxic]), axis=1, return_index=True)
+    _, once = np.unique((word.astype(np.int64) * (text.max() + 1) + text) * 2 + toxic, return_index=True)
     word, toxic = word[once], toxic[once]
     share = toxic.mean()
     bad, good = np.bincount(word, toxic), np.bincount(word, ~toxic)
@@ -190,6 +203,22 @@ def _marked_words(word: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tupl
     return order[marked[order]], order[((good > 0) & ~marked)[order]]
 
 
+def _numbered_words(sentences: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words; the number of the word at each place; how many places come before each sentence (plus all)."""
+    written, prints, counts = {}, [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for i in range(0, len(sentences), _SENTENCES):
+        data, places = _letters_only(*_joined(sentences[i : i + _SENTENCES]))
+        starts, ends, before = word_bounds(~_SPACE[data], places)
+        found = fingerprints(running_sum(data), starts, ends)
+        for word, at in zip(*(part.tolist() for part in np.unique(found, return_index=True)), strict=True):
+            if word not in written:
+                written[word] = data[starts[at] : ends[at]].tobytes().decode()
+        prints.append(found)
+        counts.append(np.diff(before))
+    distinct, number = np.unique(np.concatenate(prints), return_inverse=True)
+    return [written[word] for word in distinct.tolist()], number.astype(np.int32), np.cumsum(np.concatenate(counts))
+
+
 def fit_sentences(sentences: list[str], toxic: np.ndarray, text: np.ndarray, seed: int = 7) -> np.ndarray | None:
     """Weights of triples (and an offset), learnt from sentences, whether each is from a toxic text, and from which text.
 
@@ -200,35 +229,37 @@ def fit_sentences(sentences: list[str], toxic: np.ndarray, text: np.ndarray, see
     toxic texts from clean ones.
     """
     rng = np.random.default_rng(seed)
-    data, places = _letters_only(*_joined(sentences))
-    starts, ends, before = word_bounds(~_SPACE[data], places)
-    sentence = np.repeat(np.arange(len(sentences)), np.diff(before))
+    words, number, before = _numbered_words(sentences)
+    sentence = np.repeat(np.arange(len(sentences), dtype=np.int32), np.diff(before))
     bad = toxic[sentence]
     if bad.all() or not bad.any():
         return None
-    _, one, number = np.unique(fingerprints(running_sum(data), starts, ends), return_index=True, return_inverse=True)
-
-    def written(words: np.ndarray, lengths: np.ndarray) -> list[str]:
-        stretches = zip(starts[words].tolist(), ends[words + lengths - 1].tolist(), strict=True)
-        return [data[a:b].tobytes().decode(errors="ignore") for a, b in stretches]
-
-    marked, others = (written(one[part[:TRAINING_PHRASES]], 1) for part in _marked_words(number, np.unique(text, return_inverse=True)[1][sentence], bad))
+    marked, others = ([words[k] for k in part[:TRAINING_PHRASES]] for part in _marked_words(number, np.unique(text, return_inverse=True)[1][sentence], bad))
     if not marked or not others:
         return None
     power = sum((phrase_vectors(others[i : i + _ROWS]) ** 2).sum(axis=0) for i in range(0, len(others), _ROWS)) / len(others)
     rarity = (1 / np.sqrt(1 + power * 1e4)).astype(np.float32)
     weights = _fit_once(marked, others, rarity, rng)
-    for fit in range(1, ROUNDS):
-        value, length = _worst_phrases(data, starts, ends, before, weights)
+    bounds = [(data, places[:-1], places[1:]) for data, places in (_joined(words[i : i + _WORDS]) for i in range(0, len(words), _WORDS))]
+    size = np.concatenate([_sizes(ends - starts) for _, starts, ends in bounds])[number]
+
+    def examples(weights: np.ndarray) -> tuple[list[str], list[str]]:
+        """Worst phrases of toxic sentences, as far as they lie above the line, and the clean phrases that look most toxic."""
+        total = np.concatenate([_word_sums(*part, weights) for part in bounds])[number]
+        value, length = _worst_phrases(total, size, before)
         order = np.argsort(-value, kind="stable")
         worst, clean = order[bad[order]], order[~bad[order]]
-        if fit == ROUNDS - 1:
-            worst = worst[np.unique(sentence[worst], return_index=True)[1]]
-            worst = worst[value[worst] > 0]
-            frequent = Counter(written(worst, length[worst])).most_common(TRAINING_PHRASES)
-            marked = list(dict.fromkeys([*marked, *(phrase for phrase, _ in frequent)]))
+        worst = worst[np.unique(sentence[worst], return_index=True)[1]]
+        worst = worst[value[worst] + weights[-1] > 0]
         clean = clean[np.sort(np.unique(number[clean], return_index=True)[1])][:TRAINING_PHRASES]
-        others = list(dict.fromkeys([*written(clean, length[clean]), *others]))
+        worst, clean = ([" ".join(words[k] for k in number[at : at + length[at]]) for at in part.tolist()] for part in (worst, clean))
+        return [phrase for phrase, _ in Counter(worst).most_common(TRAINING_PHRASES)], clean
+
+    for fit in range(1, ROUNDS):
+        worst, clean = examples(weights)
+        if fit == ROUNDS - 1:
+            marked = list(dict.fromkeys([*marked, *worst]))
+        others = list(dict.fromkeys([*clean, *others]))
         weights = _fit_once(marked, others, rarity, rng)
     return weights
 
@@ -274,9 +305,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_TE
     # Copies of a text repeat its sentences; each sentence counts once, as toxic if only toxic texts have it.
     pieces = F.explode(F.regexp_extract_all("text", F.lit(r"[^.!?\n]{1,%d}" % SENTENCE), F.lit(0))).alias("sentence")
     sentences = chosen.select("doc_id", "toxic", pieces).groupBy("sentence").agg(F.min("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")).persist()
-    rows = [r for toxic in (0, 1) for r in sentences.where(F.col("toxic") == toxic).orderBy(F.xxhash64("sentence"), "sentence").limit(TRAINING_SENTENCES).collect()]
+    parts = [sentences.where(F.col("toxic") == toxic).orderBy(F.xxhash64("sentence"), "sentence").limit(TRAINING_SENTENCES).toArrow() for toxic in (0, 1)]
     sentences.unpersist()
-    weights = fit_sentences([r["sentence"] for r in rows], np.array([r["toxic"] == 1 for r in rows], bool), np.array([r["doc_id"] for r in rows], np.int64)) if rows else None
+    rows = pa.concat_tables(parts)
+    weights = fit_sentences(rows["sentence"].to_pylist(), rows["toxic"].to_numpy() == 1, rows["doc_id"].to_numpy())
     if weights is None:
         chosen.unpersist()
         return docs.select("doc_id", F.lit(0.0).alias("score"))
