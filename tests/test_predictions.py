@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tripcraft.operators import demand_forecast, duration_model, tip_model
@@ -44,6 +45,17 @@ def test_tip_model_on_odd_payments(spark):
     assert [r["tip_probability"] for r in tip_model.tip_propensity(spark.createDataFrame(odd, PAYMENTS)).collect()] == [None] * 3
 
 
+def test_tip_model_scores_after_rows_were_observed(spark):
+    """Made-up payments, in a session that has counted rows on their way, as every load does."""
+    seen = Observation("tip_model_test")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = [(k, dt.datetime(2025, 3, 4, 9), 1 + k % 2, 2.0, 10.0, 2.0 * (k % 2)) for k in range(40)]
+    unseen_zone = [(40, dt.datetime(2025, 3, 4, 9), 3_000_000_000, 2.0, 0.0, None)]
+    got = {r["payment_id"]: r["tip_probability"] for r in tip_model.tip_propensity(spark.createDataFrame(rows + unseen_zone, PAYMENTS)).collect()}
+    assert len(got) == 41 and got[0] < 0.2 < got[40] < 0.8 < got[1]
+
+
 def test_forecast_beats_the_week_before(spark, sf01):
     rows = jobs.zone_hour_demand_forecast(spark, sf01).collect()
     zones = {r["location_id"]: r for r in rows}

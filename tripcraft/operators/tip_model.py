@@ -7,10 +7,12 @@ regression runs on counts per cell, whose number doesn't grow with the payments.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import reduce
+
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,18 @@ def _features() -> list[Column]:
     ]
 
 
+def _log_odds(model: PipelineModel) -> Column:
+    """The fitted regression as an expression: the intercept plus one weight for each feature's category.
+
+    A category that the model has not met weighs nothing. The model itself cannot score rows in every
+    session: its training summary holds the session, which Spark cannot send to tasks once rows were observed in it.
+    """
+    encoder, regression = model.stages[0], model.stages[-1]
+    weights = np.split(regression.coefficients.toArray(), np.cumsum(encoder.categorySizes)[:-1])
+    terms = [F.coalesce(F.get(F.lit(own), F.col(name).try_cast("int")), F.lit(0.0)) for name, own in zip(FEATURES, weights, strict=True)]
+    return reduce(Column.__add__, terms, F.lit(regression.intercept))
+
+
 def tip_propensity(payments: DataFrame, held_out_months: tuple[int, ...] = HELD_OUT_MONTHS) -> DataFrame:
     """Every payment's chance of a tip: payment_id, held_out, tipped (null if not reported), tip_probability.
 
@@ -57,4 +71,4 @@ def tip_propensity(payments: DataFrame, held_out_months: tuple[int, ...] = HELD_
             LogisticRegression(weightCol="payments", regParam=1e-4, maxIter=50),
         ]
     ).fit(cells)
-    return model.transform(rows).select(*result, vector_to_array("probability")[1].alias("tip_probability"))
+    return rows.select(*result, (1 / (1 + F.exp(-_log_odds(model)))).alias("tip_probability"))
