@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import raw_rows
 from tripcraft.config import REQUIRED_TRIP_COLUMNS
-from tripcraft.plans import ingestion
+from tripcraft.operators import cleaning
+from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.models import TripModels
-from tripcraft.plans.warehouse import CORE, STREAM, Warehouse, shared_dir
+from tripcraft.plans.warehouse import CORE, STAGING, STREAM, Warehouse, shared_dir
 from tripcraft.sources.landed import validate_landed_files
 from tripcraft.streaming import trip_files
 
@@ -140,3 +141,21 @@ def test_stored_stream_totals_do_not_grow_with_the_trips_of_an_hour(spark, wareh
     totals = trip_files.running_zone_totals_stream(stream, validate_landed_files(manifest(spark, 1), 2025), warehouse, f"{warehouse.root}/progress")
     assert totals.first()["trips"] == 40
     assert warehouse.read(STREAM, "running_zone_totals").count() == 1
+
+
+def test_models_by_pickup_date_are_written_without_a_shuffle(spark, sf001):
+    """The raw trips are stored by date already, so one stage reads, cleans and writes them."""
+    warehouse = Warehouse(spark, f"{Warehouse.for_inputs(spark, sf001).root}/in-place-{uuid.uuid4().hex[:8]}")
+    models = TripModels(spark, sf001)
+    ingestion.load_trip_months(models, warehouse, full_reset=True)
+    staged = cleaning.stage_trips(ingestion.raw_table(warehouse))
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "store staged trips")
+    refresh._store(warehouse, STAGING, "stg_trips", staged, ("pickup_date",))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("", "")
+    assert len(stages) == 1
+    stored = warehouse.read(STAGING, "stg_trips").select(*staged.columns)
+    assert stored.exceptAll(models.stg_trips).count() == 0 == models.stg_trips.exceptAll(stored).count()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
