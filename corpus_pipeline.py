@@ -14,7 +14,7 @@ from tripcraft.llm.storage import stored
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a known language."""
+    """Documents in a known language, which replaces the declared one as ``lang``."""
     return languages.keep_known_languages(docs)
 
 
@@ -34,8 +34,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 4096 tokens."""
-    return packing.pack_documents(docs)
+    """Every document's place in training sequences of 4096 tokens, with its language, to weigh languages in training."""
+    return packing.pack_documents(docs, labels=("lang",))
 
 
 STAGES = [

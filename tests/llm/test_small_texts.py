@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripcraft.llm import decontamination, languages, licenses, near_duplicates, packing, personal_data, repeated_passages, token_files, toxicity
 from tripcraft.llm.storage import new_path
 from tripcraft.llm.tokens import WordIds, tokenizer_definition
@@ -406,3 +407,13 @@ def test_sentences_without_a_difference_give_no_toxicity_model():
     assert toxicity.fit_sentences(sentences[1:10], toxic[1:10], texts[1:10]) is None
     assert toxicity.fit_sentences(["the same"] * 4, np.array([True, False] * 2), np.arange(4)) is None
     assert toxicity.fit_sentences(["", "?"], np.array([True, False]), np.arange(2)) is None
+
+
+def test_recognised_languages_reach_the_packed_sequences(spark):
+    """Made-up documents: one French text is declared English, and its pieces are French all the same."""
+    english, french = "the cat sat on the mat and then it went to the house with the dog ", "le chat est sur la table et puis il va dans la maison avec le chien "
+    rows = [(k, (french if k % 2 else english) * (3 + k % 5), "fr" if k % 2 else "en", "a", 1) for k in range(80)] + [(80, french * 20, "en", "b", 1), (81, "123", "en", "b", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    known = corpus_pipeline.drop_unknown_languages(spark, docs, "")
+    packed = {r["doc_id"]: r["lang"] for r in corpus_pipeline.pack_sequences(spark, known, "").collect()}
+    assert packed == {**{k: "fr" if k % 2 else "en" for k in range(80)}, 80: "fr"}
