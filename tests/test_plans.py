@@ -9,6 +9,8 @@ import pytest
 
 from tripcraft.operators import marts
 from tripcraft.plans.models import TripModels
+from tripcraft.plans.warehouse import CORE, Warehouse
+from tripcraft.session import settings
 
 
 def _plan(df) -> str:
@@ -54,3 +56,21 @@ def test_marts_broadcast_dimensions_and_use_no_python(models, build):
         assert python_node not in plan
     trip_scans = [line for line in plan.splitlines() if line.startswith("Location:") and "trip_records" in line]
     assert len(trip_scans) == 1, "each mart reads the trip table once"
+
+
+def test_tables_are_stored_by_code_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    limit, seen = "spark.sql.codegen.hugeMethodLimit", []
+    numbers = spark.range(3).selectExpr("id", "id AS number")
+    kind = type(numbers.write)
+    parquet = kind.parquet
+
+    def noted(self, *args, **kwargs):
+        seen.append(spark.conf.get(limit))
+        return parquet(self, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "parquet", noted)
+    with settings(spark, {limit: "65535"}):
+        Warehouse(spark, str(tmp_path)).write(numbers, CORE, "numbers")
+        Warehouse(spark, str(tmp_path)).write(numbers, CORE, "by_number", ("id",), read_back=False)
+        assert spark.conf.get(limit) == "65535"
+    assert seen == ["8000", "8000"]
