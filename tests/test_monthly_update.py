@@ -9,9 +9,10 @@ import pytest
 from tests.test_reloads import manifest, models, trips
 from tests.builders import zone_rows
 from tripcraft.operators.comparison import compare_columns, count_changes
-from tripcraft.plans import ingestion, refresh
+from tripcraft.plans import ingestion, jobs, refresh
+from tripcraft.plans.models import TripModels
 from tripcraft.plans.monthly_update import TEST_REPORT, run_monthly_update
-from tripcraft.plans.warehouse import CORE, QUALITY, Warehouse, shared_dir
+from tripcraft.plans.warehouse import CORE, MART, QUALITY, Warehouse, shared_dir
 
 
 def test_columns_are_compared_over_null_keys_and_null_values(spark):
@@ -55,3 +56,16 @@ def test_update_replaces_the_month_everywhere_and_changes_nothing_twice(spark, w
 
     again = run_monthly_update(after, warehouse, 1).collect()
     assert all(r["rows_removed"] == r["rows_added"] == 0 and r["rows_before"] == r["rows_after"] for r in again)
+
+
+def test_comparing_versions_stores_marts_but_no_trips(spark, sf001, monkeypatch):
+    stored, write = {}, Warehouse.write
+
+    def noted(self, df, layer, name, *args, **kwargs):
+        stored[name] = layer
+        return write(self, df, layer, name, *args, **kwargs)
+
+    refresh.bring_up_to_date(TripModels(spark, sf001), Warehouse.for_inputs(spark, sf001))
+    monkeypatch.setattr(Warehouse, "write", noted)
+    compared = {row["mart"] for row in jobs.compare_model_versions(spark, sf001).collect()}
+    assert compared == set(jobs.MART_KEYS) and stored == {f"{name}_original": MART for name in compared}
