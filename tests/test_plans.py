@@ -7,7 +7,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tests.builders import raw_rows
 from tripcraft.operators import marts
+from tripcraft.plans import ingestion
 from tripcraft.plans.models import TripModels
 from tripcraft.plans.warehouse import CORE, Warehouse
 from tripcraft.session import settings
@@ -74,3 +76,20 @@ def test_tables_are_stored_by_code_that_the_jvm_compiles(spark, tmp_path, monkey
         Warehouse(spark, str(tmp_path)).write(numbers, CORE, "by_number", ("id",), read_back=False)
         assert spark.conf.get(limit) == "65535"
     assert seen == ["8000", "8000"]
+
+
+def test_loading_trips_makes_no_text_per_row(spark, tmp_path, monkeypatch):
+    """Made-up trips: which partitions a load replaces is noted from the distinct ones."""
+    plans, write = {}, Warehouse.write
+
+    def noted(self, df, layer, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().analyzed().toString()
+        return write(self, df, layer, name, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    rows = raw_rows(spark, [{}, {}, {"tpep_pickup_datetime": None}]).selectExpr("*", "'2025-01' AS load_month")
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert ingestion.replace_months(warehouse, rows, ["2025-01"]) == 3
+    dates = ingestion.reloaded_dates(warehouse, "2025-01").collect()
+    assert sorted(str(row["pickup_date"]) for row in dates) == ["2025-01-15", "None"]
+    assert "collect_set(struct(" in plans[ingestion.RAW_TRIPS] and "collect_set(concat_ws(" not in plans[ingestion.RAW_TRIPS]
