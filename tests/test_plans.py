@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 from contextlib import redirect_stdout
 
 import pytest
 
-from tests.builders import raw_rows
-from tripcraft.operators import marts
-from tripcraft.plans import ingestion
+from tests.builders import raw_rows, zone_rows
+from tripcraft.operators import cleaning, dimensions, fact, marts
+from tripcraft.plans import ingestion, refresh
 from tripcraft.plans.models import TripModels
-from tripcraft.plans.warehouse import CORE, Warehouse
+from tripcraft.plans.warehouse import CORE, MART, Warehouse
 from tripcraft.session import settings
 
 
@@ -93,3 +94,33 @@ def test_loading_trips_makes_no_text_per_row(spark, tmp_path, monkeypatch):
     dates = ingestion.reloaded_dates(warehouse, "2025-01").collect()
     assert sorted(str(row["pickup_date"]) for row in dates) == ["2025-01-15", "None"]
     assert "collect_set(struct(" in plans[ingestion.RAW_TRIPS] and "collect_set(concat_ws(" not in plans[ingestion.RAW_TRIPS]
+
+
+def test_three_marts_are_added_up_from_one_pass_over_the_trips(spark, tmp_path, monkeypatch):
+    """Made-up trips, some without a zone, amounts or pickup time, one outside the calendar, and one repeated."""
+    changes = [{}, {}, {"PULocationID": None}, {"total_amount": None, "tip_amount": None}, {"tpep_pickup_datetime": None}, {"tpep_pickup_datetime": dt.datetime(2024, 1, 17, 8)}, {"trip_distance": 0.0}]
+    trips = fact.fact_trips(cleaning.standardize_trips(raw_rows(spark, changes)))
+    zones = dimensions.dim_zone(dimensions.stage_zones(zone_rows(spark, [(161, "Manhattan", "Made-up Square", None), (161, None, "Made-up Square", None)])))
+    warehouse, dates = Warehouse(spark, str(tmp_path)), dimensions.dim_date(spark)
+    for name, table in {"fact_trips": trips, "dim_date": dates, "dim_zone": zones}.items():
+        warehouse.write(table, CORE, name)
+    cached, write = set(), Warehouse.write
+
+    def noted(self, df, layer, name, *args, **kwargs):
+        if "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString():
+            cached.add(name)
+        return write(self, df, layer, name, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "write", noted)
+    kept_before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    refresh.refresh_all_layers(spark, warehouse, "mart")
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept_before
+    alone = {
+        "mart_hourly_demand": marts.mart_hourly_demand(trips, dates, zones),
+        "mart_revenue_efficiency": marts.mart_revenue_efficiency(trips, dates, zones),
+        "mart_zone_kpis": marts.mart_zone_kpis(trips, zones),
+    }
+    assert cached == set(alone)
+    for name, mart in alone.items():
+        stored = sorted(map(str, warehouse.read(MART, name).collect()))
+        assert stored and stored == sorted(map(str, mart.collect())), name
