@@ -159,3 +159,10 @@ def test_models_by_pickup_date_are_written_without_a_shuffle(spark, sf001):
     stored = warehouse.read(STAGING, "stg_trips").select(*staged.columns)
     assert stored.exceptAll(models.stg_trips).count() == 0 == models.stg_trips.exceptAll(stored).count()
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_load_reports_its_rows_without_reading_the_landed_trips_again(spark, warehouse):
+    ingestion.load_trip_months(models(spark, trips(spark, 1, 2, 2), manifest(spark, 1, 2)), warehouse)
+    result = ingestion.reload_trip_month(models(spark, trips(spark, 1, 2, 2, 3, 3, 3), manifest(spark, 1, 2, 3)), warehouse, 1)
+    assert "VendorID#" not in result.status._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["month"], r["file_id"], r["rows_loaded"], r["table_rows"]) for r in result.status.collect()] == [(1, 3, 3, 5)]
